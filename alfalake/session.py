@@ -12,7 +12,8 @@ def build_session(master: str | None = None, app_name: str = "alfalake", shuffle
 
     UTC session time (event times and file ages are UTC), adaptive query
     execution with partition coalescing and skew-join splitting, and
-    Arrow transfer for the few pandas steps.
+    Arrow transfer for the few pandas steps, and RocksDB for streaming
+    state so keyed state does not live on the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +25,8 @@ def build_session(master: str | None = None, app_name: str = "alfalake", shuffle
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
