@@ -152,17 +152,26 @@ def q_check_consistency(spark: SparkSession, d: str) -> DataFrame:
     return _per_source(spark, d, check_consistency)
 
 
-def relationship_checks(spark: SparkSession, d: str) -> DataFrame:
-    from alfalake.sources.tables import source
-
+def relationship_checks_from(load) -> DataFrame:
+    """The two referential checks over Bronze views given by ``load(name)``."""
     out = None
     for left, right, key in RELATIONSHIPS:
-        part = check_relationship(try_bronze(spark, d, source(left)), left, key,
-                                  try_bronze(spark, d, source(right)), right, key)
+        part = check_relationship(load(left), left, key, load(right), right, key)
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def source_loader(spark: SparkSession, d: str):
+    """``load(name)``: Bronze view of a raw source table, None when it is missing."""
+    from alfalake.sources.tables import source
+
+    return lambda name: try_bronze(spark, d, source(name))
+
+
+def relationship_checks(spark: SparkSession, d: str) -> DataFrame:
+    return relationship_checks_from(source_loader(spark, d))
+
+
 def q_check_relationship(spark: SparkSession, d: str) -> DataFrame:
     return relationship_checks(spark, d)
 
@@ -173,11 +182,15 @@ def q_check_relationship(spark: SparkSession, d: str) -> DataFrame:
 SUITE_SCHEMA = "verificacao string, fonte string, quantidade bigint, status string"
 
 
-def quality_suite(spark: SparkSession, d: str) -> DataFrame:
-    """Three checks per Bronze source plus the two referential checks."""
+def quality_suite_from(spark: SparkSession, load) -> DataFrame:
+    """Three checks per Bronze source plus the two referential checks.
+
+    ``load(name)`` gives the Bronze view of a source or None when it is
+    missing; a missing source gives one 'leitura' error row instead.
+    """
     parts = []
     for s in SOURCES:
-        b = try_bronze(spark, d, s)
+        b = load(s.name)
         if b is None:
             parts.append(spark.createDataFrame([("leitura", s.name, None, MISSING_SOURCE)], SUITE_SCHEMA))
             continue
@@ -188,7 +201,7 @@ def quality_suite(spark: SparkSession, d: str) -> DataFrame:
                                                    "status"))
         parts.append(check_consistency(b, s.name).select("verificacao", "fonte",
                                                          F.size("alertas").cast("long").alias("quantidade"), "status"))
-    rel = relationship_checks(spark, d).select(
+    rel = relationship_checks_from(load).select(
         "verificacao", F.concat_ws("->", "de", "para").alias("fonte"), F.col("orfaos").alias("quantidade"), "status")
     out = parts[0]
     for p in parts[1:]:
@@ -196,6 +209,10 @@ def quality_suite(spark: SparkSession, d: str) -> DataFrame:
     return out.unionByName(rel)
 
 
+def quality_suite(spark: SparkSession, d: str) -> DataFrame:
+    return quality_suite_from(spark, source_loader(spark, d))
+
+
 def quality_verdict(report: DataFrame) -> DataFrame:
     """Counts of ok, warning and error rows, and whether the run may pass."""
     st = F.col("status")
