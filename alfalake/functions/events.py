@@ -22,13 +22,16 @@ REASON_INVALID = "invalido"
 
 # Unrolled with possessive loops so long strings do not deepen the regex stack.
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _ISO_WITH_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
+JSON_WHITESPACE = " \t\n\r"
+FIELDS_SCHEMA = "struct<" + ",".join(f"`{f}`:string" for f in EVENT_TEXT_FIELDS) + f",`{RATE_FIELD}`:double>"
+
+
 def trimmed(payload: Column) -> Column:
-    """The text without leading and trailing whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(payload, r"^\s+|\s+$", "")
+    """The text without leading and trailing JSON whitespace (spaces, tabs, line breaks)."""
+    return F.btrim(payload, F.lit(JSON_WHITESPACE))
 
 
 def _depth_step(c: Column) -> Column:
@@ -50,7 +53,10 @@ def single_value(text: Column) -> Column:
         d = acc["d"] + _depth_step(c)
         return F.struct(d.alias("d"), (acc["z"] + F.when(d == 0, 1).otherwise(0)).alias("z"))
 
-    return F.aggregate(F.split(skeleton, ""), init, step)["z"] == 1
+    # A flat object (no nested brackets) is settled by one linear match; the
+    # character scan runs only for nested or odd texts.
+    flat = skeleton.rlike(r"^[{][^{}\[\]]*[}]$")
+    return F.when(flat, F.lit(True)).otherwise(F.aggregate(F.split(skeleton, ""), init, step)["z"] == 1)
 
 
 def parsed(text: Column) -> Column:
@@ -58,19 +64,23 @@ def parsed(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_object(variant: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+def is_object(text: Column) -> Column:
+    """A valid single JSON value is an object exactly when its text starts with a brace."""
+    return text.startswith("{")
 
 
-def field_text(variant: Column, name: str) -> Column:
-    """A top-level field as text: string content, or the JSON text of a number."""
-    return F.try_variant_get(variant, f"$.{name}", "string")
+def fields(text: Column) -> Column:
+    """The event's fields from one typed JSON parse.
+
+    Text fields keep string content, or the text of a number; the rate is
+    kept only when it is a JSON number (a numeric string gives null), and
+    the non-finite values the parser admits become null.
+    """
+    return F.from_json(text, FIELDS_SCHEMA)
 
 
-def field_number(variant: Column, name: str) -> Column:
-    """A top-level field as a double only when it is a JSON number."""
-    kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{name}", "variant"))
-    return F.when(kind.rlike(_NUMERIC_VARIANT), F.try_variant_get(variant, f"$.{name}", "double"))
+def finite(x: Column) -> Column:
+    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
 def extra_fields(text: Column, known=KNOWN_FIELDS) -> Column:

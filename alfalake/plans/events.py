@@ -39,16 +39,17 @@ def parse_files(files: DataFrame) -> DataFrame:
     text = ev.trimmed(F.col("payload"))
     df = files.withColumns({"_text": text, "_v": ev.parsed(text)})
     valid_json = F.col("_v").isNotNull() & ev.single_value(F.col("_text"))
-    obj = valid_json & ev.is_object(F.col("_v"))
+    obj = valid_json & ev.is_object(F.col("_text"))
     reason = (F.when(obj, F.lit(None).cast("string"))
               .when(F.col("_text") == "", F.lit(ev.REASON_EMPTY))
               .when(valid_json, F.lit(ev.REASON_NOT_OBJECT))
               .otherwise(F.lit(ev.REASON_INVALID)))
     df = df.withColumns({"_valid": obj, "motivo": reason})
-    fields = {f: F.when(F.col("_valid"), ev.field_text(F.col("_v"), f)) for f in ev.EVENT_TEXT_FIELDS}
-    fields[ev.RATE_FIELD] = F.when(F.col("_valid"), ev.field_number(F.col("_v"), ev.RATE_FIELD))
-    fields["extras"] = F.when(F.col("_valid"), ev.extra_fields(F.col("_text")))
-    return df.withColumns(fields).drop("_v", "_text")
+    df = df.withColumn("_f", F.when(F.col("_valid"), ev.fields(F.col("_text"))))
+    out = {f: F.col(f"_f.{f}") for f in ev.EVENT_TEXT_FIELDS}
+    out[ev.RATE_FIELD] = ev.finite(F.col(f"_f.{ev.RATE_FIELD}"))
+    out["extras"] = F.when(F.col("_valid"), ev.extra_fields(F.col("_text")))
+    return df.withColumns(out).drop("_v", "_text", "_f")
 
 
 def bronze_events(parsed_files: DataFrame, ingested_at: Column | None = None) -> DataFrame:

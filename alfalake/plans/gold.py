@@ -241,3 +241,66 @@ NATIONAL_PANEL_SQL = silver.with_typed(f"""
     count(DISTINCT sigla_uf) AS total_ufs FROM cons_uf WHERE ano IS NOT NULL GROUP BY ano)
 , n AS (SELECT DISTINCT ano, {', '.join(f'meta_alfabetizacao_{y}' for y in _Y)} FROM s_meta_br WHERE ano IS NOT NULL)
 SELECT g.*, {', '.join(f'n.meta_alfabetizacao_{y}' for y in _Y)} FROM g LEFT JOIN n ON g.ano = n.ano""")
+
+
+# ---------------------------------------------------------------------------
+# The published shape of each mart: columns with their types, and row bounds.
+
+_D = "double"
+MART_COLUMNS = {
+    "indicador_municipio": [("id_municipio", "string"), ("ano", "bigint"), ("taxa_alfabetizacao", _D),
+                            ("media_portugues", _D), ("taxa_meta_base", _D), *[(f"meta_{y}", _D) for y in _Y],
+                            ("nivel_alfabetizacao", "string"), ("percentual_participacao", _D),
+                            ("meta_ano_vigente", _D), ("diferenca_meta", _D), ("bateu_meta_2030", "boolean"),
+                            ("classificacao", "string")],
+    "ranking_uf": [("sigla_uf", "string"), ("taxa_alfabetizacao", _D), ("media_portugues", _D),
+                   ("percentual_participacao", _D), ("posicao_ranking", "bigint"), ("distancia_meta_2030", _D),
+                   ("bateu_meta_2030", "boolean"), ("ano_referencia", "bigint"), ("meta_alfabetizacao_2024", _D),
+                   ("bateu_meta_2024", "boolean")],
+    "meta_vs_realizado_uf": [("sigla_uf", "string"), ("ano", "bigint"), ("taxa_realizada", _D),
+                             *[(f"meta_{y}", _D) for y in _Y], ("percentual_participacao", _D),
+                             ("meta_ano_vigente", _D), ("diferenca_meta", _D), ("pct_atingimento_meta", _D),
+                             ("classificacao", "string")],
+    "evolucao_uf": [("sigla_uf", "string"), ("taxa_2023", _D), ("taxa_2024", _D), ("variacao_absoluta", _D),
+                    ("variacao_percentual", _D), ("tendencia", "string")],
+    "painel_nacional": [("ano", "bigint"), ("taxa_media_nacional", _D), ("media_portugues_nacional", _D),
+                        ("total_ufs", "bigint"), *[(f"meta_alfabetizacao_{y}", _D) for y in _Y]],
+}
+MART_ROW_BOUNDS = {"indicador_municipio": (1, None), "ranking_uf": (20, 27), "meta_vs_realizado_uf": (20, 54),
+                   "evolucao_uf": (20, 27), "painel_nacional": (1, 10)}
+
+
+def marts(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """The five marts by their published names (lazy plans)."""
+    uf = silver.state_consolidated(spark, input_dir)
+    return {
+        "indicador_municipio": gold_municipality_scorecard(spark, input_dir),
+        "ranking_uf": state_ranking(uf),
+        "meta_vs_realizado_uf": target_vs_actual(uf),
+        "evolucao_uf": state_evolution(uf),
+        "painel_nacional": national_panel(uf, silver.national_targets(spark, input_dir)),
+    }
+
+
+def expect_table(name: str, df: DataFrame) -> DataFrame:
+    """Missing columns, wrong types, row count and bounds of one mart against its published shape."""
+    spec = MART_COLUMNS[name]
+    types = dict(df.dtypes)
+    missing = [c for c, _ in spec if c not in types]
+    wrong = [c for c, t in spec if c in types and types[c] != t]
+    lo, hi = MART_ROW_BOUNDS[name]
+    n = F.col("linhas")
+    within = (n >= lo) & ((n <= hi) if hi is not None else F.lit(True))
+    g = df.agg(F.count(F.lit(1)).alias("linhas"))
+    return g.select(F.lit(name).alias("dataset"), F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias(
+        "colunas_faltando"), F.array(*[F.lit(c) for c in wrong]).cast("array<string>").alias("tipos_errados"),
+        "linhas", within.alias("dentro_limites")).withColumn(
+        "aprovado", F.lit(not missing and not wrong) & F.col("dentro_limites"))
+
+
+def q_expect_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    out = None
+    for name, df in marts(spark, input_dir).items():
+        part = expect_table(name, df)
+        out = part if out is None else out.unionByName(part)
+    return out
