@@ -46,17 +46,21 @@ def single_value(text: Column) -> Column:
     character: it must reach zero exactly once, at the very end.  The
     remaining skeleton is short even for long texts.
     """
-    skeleton = F.regexp_replace(F.regexp_replace(text, _JSON_STRING, '""'), r"\s+", "")
+    blanked = F.regexp_replace(text, _JSON_STRING, '""')
+    skeleton = F.regexp_replace(blanked, r"\s+", "")
     init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("z"))
 
     def step(acc, c):
         d = acc["d"] + _depth_step(c)
         return F.struct(d.alias("d"), (acc["z"] + F.when(d == 0, 1).otherwise(0)).alias("z"))
 
-    # A flat object (no nested brackets) is settled by one linear match; the
-    # character scan runs only for nested or odd texts.
+    # A scalar is one value when no whitespace splits it; a flat object (no
+    # nested brackets) is settled by one linear match; the character scan
+    # runs only for nested or odd texts.
+    scalar = ~skeleton.rlike(r"[\[{]")
     flat = skeleton.rlike(r"^[{][^{}\[\]]*[}]$")
-    return F.when(flat, F.lit(True)).otherwise(F.aggregate(F.split(skeleton, ""), init, step)["z"] == 1)
+    return (F.when(scalar, blanked.rlike(r"^\S+$")).when(flat, F.lit(True))
+            .otherwise(F.aggregate(F.split(skeleton, ""), init, step)["z"] == 1))
 
 
 def parsed(text: Column) -> Column:

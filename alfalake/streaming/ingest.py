@@ -9,19 +9,17 @@ Sources (both give rows of file_name, arrived_at, payload):
 * ``listing_stream``: a folder of Parquet files whose rows are inbox files
   (a file listed twice is one file).
 
-``start_ingest`` starts two append-only queries on the source, each with its
-own checkpoint: the Bronze event table (one row per valid file) and the
-quarantine list (one row per rejected file with a reason).  The file sink's
-commit log makes every micro-batch all-or-nothing, and the checkpoint makes
-a restart resume after the last committed batch, so no file is lost or
-written twice.  Nothing is de-duplicated beyond repeated listings of one
+``start_ingest`` starts one checkpointed query on the source that routes each
+file to the Bronze event table (one row per valid file) or the quarantine
+list (one row per rejected file with a reason).  Each micro-batch writes
+its own folder in both tables and a replayed batch replaces it, and the
+checkpoint makes a restart resume after the last committed batch, so no
+file is lost or written twice.  Nothing is de-duplicated beyond repeated listings of one
 file name: re-sent events under new names stay separate rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,12 +33,12 @@ POLL_INTERVAL = "3 seconds"
 def inbox_stream(spark: SparkSession, inbox_dir: str, archive_dir: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of whole JSON files from a folder (empty files give no row)."""
-    reader = spark.readStream.option("wholetext", True).option("pathGlobFilter", "*.json")
+    reader = spark.readStream.option("pathGlobFilter", "*.json")
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.text(inbox_dir)
+    raw = reader.text(inbox_dir, wholetext=True)
     return raw.select(F.col("_metadata.file_name").alias("file_name"),
                       F.col("_metadata.file_modification_time").alias("arrived_at"),
                       F.col("value").alias("payload"))
@@ -66,51 +64,61 @@ def distinct_files(files: DataFrame) -> DataFrame:
     return files.dropDuplicates(["file_name"])
 
 
-@dataclass
-class IngestQueries:
-    bronze: StreamingQuery
-    rejected: StreamingQuery
+BATCH_COLUMN = "lote"
+
 
-    def await_all(self) -> None:
-        self.bronze.awaitTermination()
-        self.rejected.awaitTermination()
+def write_batch(parsed_batch: DataFrame, batch_id: int, bronze_path: str, rejected_path: str) -> None:
+    """Write one micro-batch to both tables, replacing that batch's folder.
 
-    def stop(self) -> None:
-        self.bronze.stop()
-        self.rejected.stop()
+    Each output goes to ``<table>/lote=<batch id>``; a batch replayed after
+    a crash overwrites its own folder, so a restart never duplicates rows.
+    Files become visible only when the write job commits, and an empty
+    output writes nothing.
+    """
+    parsed_batch.persist()
+    try:
+        for df, path in ((bronze_events(parsed_batch), bronze_path), (rejected_files(parsed_batch), rejected_path)):
+            if not df.isEmpty():
+                df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+    finally:
+        parsed_batch.unpersist()
 
 
 def start_ingest(files: DataFrame, bronze_path: str, rejected_path: str, checkpoint_dir: str,
-                 available_now: bool = False, poll_interval: str = POLL_INTERVAL) -> IngestQueries:
-    """Start the Bronze event and quarantine queries on a stream of inbox rows.
-
-    Sessions from ``build_session`` keep the keyed state in the RocksDB
-    state store, which keeps memory flat however many file names are seen.
+                 available_now: bool = False, poll_interval: str = POLL_INTERVAL) -> StreamingQuery:
+    """Start the ingest: one query feeding the Bronze event table and the quarantine list.
+
+    One query per source matters when the source archives consumed files:
+    every file is read once, parsed once, and routed to one of the two
+    tables.  Sessions from ``build_session`` keep the de-duplication state
+    in the RocksDB state store, which keeps memory flat however many file
+    names are seen.
     """
     parsed = parse_files(distinct_files(files))
-
-    def sink(df: DataFrame, path: str, name: str) -> StreamingQuery:
-        w = df.writeStream.format("parquet").outputMode("append").option(
-            "checkpointLocation", f"{checkpoint_dir}/{name}")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=poll_interval)
-        return w.start(path)
-
-    return IngestQueries(bronze=sink(bronze_events(parsed), bronze_path, "bronze"),
-                         rejected=sink(rejected_files(parsed), rejected_path, "rejected"))
+    w = parsed.writeStream.foreachBatch(lambda df, i: write_batch(df, i, bronze_path, rejected_path)).option(
+        "checkpointLocation", f"{checkpoint_dir}/ingest")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=poll_interval)
+    return w.start()
 
 
 def run_until_caught_up(files: DataFrame, bronze_path: str, rejected_path: str, checkpoint_dir: str) -> None:
     """Process everything available now in micro-batches, then stop."""
-    start_ingest(files, bronze_path, rejected_path, checkpoint_dir, available_now=True).await_all()
+    start_ingest(files, bronze_path, rejected_path, checkpoint_dir, available_now=True).awaitTermination()
+
+
+BRONZE_EVENT_COLUMNS = ("event_id", "timestamp", "event_type", "id_municipio", "taxa_alfabetizacao_atualizada",
+                        "extras", "payload", "_source_file", "_ingestion_timestamp", "_pipeline_version")
+REJECTED_COLUMNS = ("file_name", "arrived_at", "motivo", "n_chars")
 
 
 def read_bronze_events(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The committed rows of the Bronze event table (the sink's log hides partial batches)."""
-    return spark.read.parquet(bronze_path)
+    """The rows of the Bronze event table (all committed batches)."""
+    return spark.read.parquet(bronze_path).select(*BRONZE_EVENT_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, rejected_path: str) -> DataFrame:
-    return spark.read.parquet(rejected_path)
+    """The quarantine list: one row per rejected file with its reason."""
+    return spark.read.parquet(rejected_path).select(*REJECTED_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
