@@ -182,6 +182,46 @@ def q_check_relationship(spark: SparkSession, d: str) -> DataFrame:
 SUITE_SCHEMA = "verificacao string, fonte string, quantidade bigint, status string"
 
 
+def fused_checks(bronze: DataFrame, fonte: str, limit_pct: float = NULL_LIMIT_PCT) -> DataFrame:
+    """The duplicate, null and consistency rows of one source from a single aggregate.
+
+    One scan of the table computes the surplus rows, every column's null
+    count, and every column's negative and above-100 counts; the three
+    report rows are then unpacked from that one row.
+    """
+    cols = bronze.columns
+    aggs = [F.count(F.lit(1)).alias("_rows"), surplus_rows(bronze).alias("_dup")]
+    alert_flags = []
+    over = []
+    for i, c in enumerate(cols):
+        aggs.append(count_where(F.col(c).isNull()).alias(f"_n{i}"))
+        v = parse_number(c)
+        aggs.append(count_where(v < 0).alias(f"_neg{i}"))
+        alert_flags.append(F.col(f"_neg{i}") > 0)
+        if any(h in c.lower() for h in PERCENT_HINTS):
+            aggs.append(count_where(v > 100).alias(f"_big{i}"))
+            alert_flags.append(F.col(f"_big{i}") > 0)
+        pct = F.when(F.col("_rows") > 0, F.col(f"_n{i}") * 100.0 / F.col("_rows")).otherwise(F.lit(0.0))
+        over.append(pct > limit_pct)
+    g = bronze.agg(*aggs)
+
+    def n_true(flags):
+        return sum((F.when(f, 1).otherwise(0) for f in flags), F.lit(0)).cast("long")
+
+    def status(n):
+        return F.when(n == 0, STATUS_OK).otherwise(STATUS_WARN)
+
+    rows = F.array(
+        F.struct(F.lit("duplicatas").alias("verificacao"), F.col("_dup").alias("quantidade"),
+                 status(F.col("_dup")).alias("status")),
+        F.struct(F.lit("nulos").alias("verificacao"), n_true(over).alias("quantidade"),
+                 status(n_true(over)).alias("status")),
+        F.struct(F.lit("consistencia").alias("verificacao"), n_true(alert_flags).alias("quantidade"),
+                 status(n_true(alert_flags)).alias("status")),
+    )
+    return g.select(F.inline(rows)).select("verificacao", F.lit(fonte).alias("fonte"), "quantidade", "status")
+
+
 def quality_suite_from(spark: SparkSession, load) -> DataFrame:
     """Three checks per Bronze source plus the two referential checks.
 
@@ -194,13 +234,7 @@ def quality_suite_from(spark: SparkSession, load) -> DataFrame:
         if b is None:
             parts.append(spark.createDataFrame([("leitura", s.name, None, MISSING_SOURCE)], SUITE_SCHEMA))
             continue
-        parts.append(check_duplicates(b, s.name).select("verificacao", "fonte",
-                                                        F.col("duplicatas").alias("quantidade"), "status"))
-        parts.append(check_nulls(b, s.name).select("verificacao", "fonte",
-                                                   F.size("colunas_com_alerta").cast("long").alias("quantidade"),
-                                                   "status"))
-        parts.append(check_consistency(b, s.name).select("verificacao", "fonte",
-                                                         F.size("alertas").cast("long").alias("quantidade"), "status"))
+        parts.append(fused_checks(b, s.name))
     rel = relationship_checks_from(load).select(
         "verificacao", F.concat_ws("->", "de", "para").alias("fonte"), F.col("orfaos").alias("quantidade"), "status")
     out = parts[0]

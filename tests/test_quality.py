@@ -54,3 +54,19 @@ def test_suite_counts_seventeen_checks(spark, sf_dir):
     rows = Q.quality_suite(spark, sf_dir).collect()
     assert len(rows) == 17
     assert all(r.status in ("ok", "alerta") for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fused_suite_matches_separate_checks(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    d = f"{data_root}/{folder}"
+    suite = {(r.verificacao, r.fonte): (r.quantidade, r.status) for r in Q.quality_suite(spark, d).collect()}
+    sep = {}
+    for r in Q.q_check_duplicates(spark, d).collect():
+        sep[("duplicatas", r.fonte)] = (r.duplicatas, r.status)
+    for r in Q.q_check_nulls(spark, d).select("fonte", F.size("colunas_com_alerta").alias("n"), "status").collect():
+        sep[("nulos", r.fonte)] = (r.n, r.status)
+    for r in Q.q_check_consistency(spark, d).select("fonte", F.size("alertas").alias("n"), "status").collect():
+        sep[("consistencia", r.fonte)] = (r.n, r.status)
+    assert {k: v for k, v in suite.items() if k[0] != "relacionamento"} == sep
