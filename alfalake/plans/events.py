@@ -26,11 +26,21 @@ LATE_LIMIT_SECONDS = 3600
 
 
 def read_event_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_raw(spark, input_dir, "event_files")
+    """The inbox listing, spread over the cluster's cores when it has fewer splits.
+
+    Parsing is the costly step and runs right after the scan; a listing
+    stored as a few large row groups would otherwise parse on a few tasks.
+    A large listing has many splits and is read as it is, with no shuffle.
+    """
+    files = read_raw(spark, input_dir, "event_files")
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores)
+    return files
 
 
 def one_per_file(files: DataFrame) -> DataFrame:
-    """A file listed twice is one file (its rows are identical copies)."""
+    """A file listed twice is one file (its rows are identical copies, so any row stands for it)."""
     return files.dropDuplicates(["file_name"])
 
 
@@ -69,11 +79,16 @@ def rejected_files(parsed_files: DataFrame) -> DataFrame:
 
 
 def valid_events(files: DataFrame) -> DataFrame:
-    """One row per valid file with its event time, rate and arrival."""
-    p = parse_files(one_per_file(files)).where("_valid")
-    return p.select("file_name", "arrived_at", "event_id", "id_municipio", "event_type",
-                    ev.event_time(F.col("timestamp")).alias("event_time"),
-                    F.col(ev.RATE_FIELD).alias("taxa"))
+    """One row per valid file with its event time, rate and arrival.
+
+    Parsing is a narrow step, so it runs before the de-duplication of
+    repeated listings; the shuffle on the file name then carries only the
+    few parsed columns, never the payload text.
+    """
+    p = parse_files(files).where("_valid")
+    small = p.select("file_name", "arrived_at", "event_id", "id_municipio", "event_type",
+                     ev.event_time(F.col("timestamp")).alias("event_time"), F.col(ev.RATE_FIELD).alias("taxa"))
+    return one_per_file(small)
 
 
 def dedup_events(valid: DataFrame) -> DataFrame:
