@@ -21,8 +21,8 @@ def add_lineage(df: DataFrame, source_file: str | Column, ingested_at: str | Non
                 version: str = PIPELINE_VERSION) -> DataFrame:
     """Append the three lineage columns.
 
-    ``ingested_at`` is one instant for the whole table (taken on the Spark
-    driver, not per row); ``source_file`` is a file name or a column.
+    ``ingested_at`` is one instant for the whole table (taken once on the
+    Spark driver, not per row); ``source_file`` is a file name or a column.
     """
     src = F.lit(source_file) if isinstance(source_file, str) else source_file
     return df.withColumns({

@@ -3,7 +3,7 @@
 Exact order statistics need each value's position in its group.  Positions
 come from ``number_rows``, which spreads a large group over many tasks, so
 neither a quantile nor a Gini coefficient ever holds a whole group in one
-task or on the driver.
+task or on the Spark driver.
 """
 
 from __future__ import annotations

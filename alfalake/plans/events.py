@@ -243,7 +243,7 @@ def q_rejected_files(spark: SparkSession, d: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the event reports.  Validity in DuckDB is its
+# Expected-result SQL (DuckDB) for the event reports.  Validity in DuckDB is its
 # strict JSON check plus the object type.
 
 _EVENT_SQL_BASE = """

@@ -173,7 +173,7 @@ def gold_national_panel(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the marts, over the raw tables.
+# Expected-result SQL (DuckDB) for the marts, over the raw tables.
 
 _Y = TARGET_YEARS
 _in_force_sql = "CASE " + " ".join(f"WHEN ano = {y} THEN meta_{y}" for y in _Y) + " END"
@@ -221,7 +221,7 @@ SELECT *, {_band_sql.format(g='diferenca_meta')} AS classificacao FROM d""")
 
 
 def evolution_sql(source_cte: str, entity: str) -> str:
-    """Reference SQL for the two-year evolution of an entity."""
+    """Expected-result SQL for the two-year evolution of an entity."""
     return f"""
 , g AS (SELECT {entity}, avg(CASE WHEN ano = 2023 THEN taxa_alfabetizacao END) AS taxa_2023,
     avg(CASE WHEN ano = 2024 THEN taxa_alfabetizacao END) AS taxa_2024

@@ -139,7 +139,7 @@ def q_lake_health(spark: SparkSession, d: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 _EXPECTED_SQL = "(VALUES " + ", ".join(f"('{layer}', '{name}')" for layer, names in LAYER_TABLES.items()
                                        for name in names) + ") e(camada, tabela)"

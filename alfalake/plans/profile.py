@@ -85,6 +85,6 @@ def csv_inferred_scan(spark: SparkSession, csv_paths: dict[str, str]) -> DataFra
     """Inferred column types of headered CSV files, as an exploration reads them.
 
     Type inference is a full pass over each file done by Spark's CSV
-    reader; only the resulting schema (a few names) reaches the driver.
+    reader; only the resulting schema (a few names) reaches the Spark driver.
     """
     return _union([inferred_types(read_csv_inferred(spark, p), n) for n, p in csv_paths.items()])

@@ -256,7 +256,7 @@ def quality_verdict(report: DataFrame) -> DataFrame:
 
 
 def require_approved(verdict: DataFrame) -> None:
-    """Raise when the one-row verdict is not approved (one tiny row to the driver)."""
+    """Raise when the one-row verdict is not approved (one tiny row to the Spark driver)."""
     row = verdict.first()
     if row is None or not row["aprovado"]:
         raise QualityVerdictError(f"quality report has errors: {row.asDict() if row else 'no verdict'}")

@@ -127,9 +127,9 @@ def state_join_with_suffixes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the typed tables and the joins, over the raw
+# Expected-result SQL (DuckDB) for the typed tables and the joins, over the raw
 # tables registered as views under their own names.  Other modules build
-# their reference queries on these common table expressions.
+# their expected-result queries on these common table expressions.
 
 _SQL_DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -186,7 +186,7 @@ cons_uf AS (SELECT i.*, t.taxa_alfabetizacao AS taxa_alfabetizacao_meta_base, {_
 
 
 def with_typed(select: str) -> str:
-    """A complete reference query: the typed-table expressions, then ``select``."""
+    """A complete expected-result query: the typed-table expressions, then ``select``."""
     return f"WITH {TYPED_TABLES_SQL.strip()}\n{select}"
 
 

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL in DuckDB, on a scale factor and the odd tables."""
+"""Queries compared with their expected-result SQL in DuckDB, on a scale factor and the odd tables."""
 
 import pytest
 
@@ -31,6 +31,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_expected_sql(spark, data_root, folder, job, sql):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d), run_sql(d, sql))
