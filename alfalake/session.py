@@ -34,23 +34,16 @@ def build_session(master: str | None = None, app_name: str = "alfalake", shuffle
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables, named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system; it is read from the
-    session and never invented.  In local mode only, when nothing is set,
-    a folder under the system temporary directory is registered.
+    A session that names none gets a folder under the warehouse, which every
+    executor can reach as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
-    import tempfile
-
-    root = tempfile.mkdtemp(prefix="alfalake-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def job_folder(spark: SparkSession, purpose: str) -> str:
