@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NONE = F.expr("CAST(array() AS array<struct<start: int, end: int, value: string>>)")
+_SPANS = "array<struct<start: int, end: int, value: string>>"
 
 
 def find_spans(text: Column, pattern: str) -> Column:
@@ -16,6 +16,7 @@ def find_spans(text: Column, pattern: str) -> Column:
     positions are running sums of lengths.  Texts without a match, the
     usual case, cost one search.
     """
+    none = F.array().cast(_SPANS)
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda s: s["hit"].isNotNull())
 
@@ -25,7 +26,7 @@ def find_spans(text: Column, pattern: str) -> Column:
         return F.array_append(found, F.struct(start.alias("start"), (start + F.length(step["hit"])).alias("end"),
                                               step["hit"].alias("value")))
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, _NONE, add)).otherwise(_NONE)
+    return F.when(text.rlike(pattern), F.aggregate(steps, none, add)).otherwise(none)
 
 
 def labelled(kinds: dict[str, Column]) -> Column:
