@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from alfalake.llm.common import only_keys, read_documents, stored, text_of
 from alfalake.session import job_folder
 
-_STATE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without pre-allocated files, as there are many partitions with a small state each.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,8 +51,9 @@ def update_registry(spark: SparkSession, arrivals: str, registry: str, state: st
     def write(entries: DataFrame, batch: int) -> None:
         entries.write.mode("overwrite").parquet(f"{registry}/batch={batch}")
 
-    before = spark.conf.get(_STATE)
-    spark.conf.set(_STATE, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (spark.readStream.schema("doc_id long, digest binary, content_file string").parquet(arrivals)
          .groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"),
@@ -56,7 +61,8 @@ def update_registry(spark: SparkSession, arrivals: str, registry: str, state: st
          .writeStream.outputMode("update").option("checkpointLocation", state)
          .trigger(availableNow=True).foreachBatch(write).start().awaitTermination())
     finally:
-        spark.conf.set(_STATE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def read_registry(spark: SparkSession, registry: str) -> DataFrame:
