@@ -10,22 +10,32 @@ whole text.
 from __future__ import annotations
 
 import json
+import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: A cut is safe before a space that a visible character follows, and between a Latin letter and one of these signs.
 _CUTS = re.compile(r"(?= [!-~À-ɏ])|(?<=[a-zß-ö])(?=[.,&%$*#])")
+#: Texts without any of these can be cut before every space, full stop and comma.
+_UNSAFE = re.compile(r" (?![!-~À-ɏ])|\.(?<![a-zß-ö]\.)|,(?<![a-zß-ö],)|\0")
+
+
+def pieces_of(text: str) -> list[str]:
+    if _UNSAFE.search(text):
+        return _CUTS.split(text)
+    return text.replace(" ", "\0 ").replace(",", "\0,").replace(".", "\0.").split("\0")
+
 
 #: Distinct pieces remembered per task; a full dictionary is emptied.
 REMEMBERED = 400_000
 
 
 class WordCacheTokenizer:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to unsigned 32-bit ids, without special tokens."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -35,15 +45,15 @@ class WordCacheTokenizer:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        pieces = [_CUTS.split(t) if self.cuts_words else [t] for t in texts]
+        pieces = [pieces_of(t) if self.cuts_words else [t] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({p for ps in pieces for p in ps if p not in self.known})
+        new = list(set().union(*pieces).difference(self.known))
         for start in range(0, len(new), 20_000):
             some = new[start:start + 20_000]
             for piece, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join([self.known[p] for p in ps]) for ps in pieces]
+                self.known[piece] = array("I", e.ids).tobytes()
+        return [b"".join(map(self.known.__getitem__, ps)) for ps in pieces]
 
 
 def _cuts_words(settings: dict) -> bool:
@@ -53,6 +63,11 @@ def _cuts_words(settings: dict) -> bool:
             and settings.get("normalizer") is None)
 
 
+def default_tokenizer() -> str:
+    """Path of the usual tokenizer file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 @lru_cache(maxsize=2)
 def tokenizer(path: str) -> WordCacheTokenizer:
     """The tokenizer of a file, loaded once per worker process."""
