@@ -74,7 +74,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
                 source_col: str = "source", id_col: str = "doc_id", out: str = "mixed") -> DataFrame:
     """``docs`` with a struct ``out``: block, slot, release, deadline and position.
 
-    ``position`` orders all rows; no row is dropped or repeated.  Without
+    It replaces a column of that name.  ``position`` orders all rows; no row is
+    dropped or repeated.  Without
     ``weights`` a source weighs the square root of its size, which lifts small
     ones.  A source that ``weights`` doesn't name is an error.  Rows without a
     source form the source "".  The plan has a row for each source and stretch,
@@ -97,7 +98,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     p, k = F.col("__part"), block - F.col("__part.first")
     # In a stretch that a source's end cuts short, `slots` holds fewer than `share` blocks.
     slot = p["start"] + F.floor(k / F.size(p["slots"])) * p["period"] + F.get(p["slots"], (k % F.size(p["slots"])).cast("int"))
-    return placed.withColumn("__slot", slot).select(*docs.columns, F.struct(
+    kept = [c for c in docs.columns if c != out]
+    return placed.withColumn("__slot", slot).select(*kept, F.struct(
         block.alias("block"), F.col("__slot").alias("slot"),
         (p["start"] + F.floor(k * p["period"] / p["share"])).alias("release"),
         (p["start"] + F.ceil((k + 1) * p["period"] / p["share"])).alias("deadline"),
