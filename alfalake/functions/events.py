@@ -43,7 +43,7 @@ def single_value(text: Column) -> Column:
 
     String literals are blanked first (so braces inside text do not count),
     whitespace removed, and the nesting depth followed character by
-    character: it must reach zero exactly once, at the very end.  The
+    character: it must reach zero exactly once, and end there.  The
     remaining skeleton is short even for long texts.
     """
     blanked = F.regexp_replace(text, _JSON_STRING, '""')
@@ -60,7 +60,7 @@ def single_value(text: Column) -> Column:
     scalar = ~skeleton.rlike(r"[\[{]")
     flat = skeleton.rlike(r"^[{][^{}\[\]]*[}]$")
     return (F.when(scalar, blanked.rlike(r"^\S+$")).when(flat, F.lit(True))
-            .otherwise(F.aggregate(F.split(skeleton, ""), init, step)["z"] == 1))
+            .otherwise(F.aggregate(F.split(skeleton, ""), init, step, lambda a: (a["z"] == 1) & (a["d"] == 0))))
 
 
 def parsed(text: Column) -> Column:

@@ -26,17 +26,8 @@ LATE_LIMIT_SECONDS = 3600
 
 
 def read_event_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The inbox listing, spread over the cluster's cores when it has fewer splits.
-
-    Parsing is the costly step and runs right after the scan; a listing
-    stored as a few large row groups would otherwise parse on a few tasks.
-    A large listing has many splits and is read as it is, with no shuffle.
-    """
-    files = read_raw(spark, input_dir, "event_files")
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores)
-    return files
+    """The inbox listing. It is parsed in the tasks that scan it, so payloads are never shuffled."""
+    return read_raw(spark, input_dir, "event_files")
 
 
 def one_per_file(files: DataFrame) -> DataFrame:
@@ -46,20 +37,23 @@ def one_per_file(files: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Add validity, rejection reason and the parsed fields to each file row."""
-    text = ev.trimmed(F.col("payload"))
-    df = files.withColumns({"_text": text, "_v": ev.parsed(text)})
-    valid_json = F.col("_v").isNotNull() & ev.single_value(F.col("_text"))
-    obj = valid_json & ev.is_object(F.col("_text"))
-    reason = (F.when(obj, F.lit(None).cast("string"))
-              .when(F.col("_text") == "", F.lit(ev.REASON_EMPTY))
-              .when(valid_json, F.lit(ev.REASON_NOT_OBJECT))
-              .otherwise(F.lit(ev.REASON_INVALID)))
-    df = df.withColumns({"_valid": obj, "motivo": reason})
-    df = df.withColumn("_f", F.when(F.col("_valid"), ev.fields(F.col("_text"))))
+    def judged(text: Column) -> Column:
+        return F.struct(text.alias("text"), (ev.parsed(text).isNotNull() & ev.single_value(text)).alias("json"))
+
+    def read(x: Column) -> Column:
+        is_event = x["json"] & ev.is_object(x["text"])
+        reason = (F.when(is_event, F.lit(None).cast("string")).when(x["text"] == "", F.lit(ev.REASON_EMPTY))
+                  .when(x["json"], F.lit(ev.REASON_NOT_OBJECT)).otherwise(F.lit(ev.REASON_INVALID)))
+        return F.struct(F.coalesce(is_event, F.lit(False)).alias("_valid"), reason.alias("motivo"),
+                        F.when(is_event, ev.fields(x["text"])).alias("_f"),
+                        F.when(is_event, ev.extra_fields(x["text"])).alias("extras"))
+
+    # A generated row can't be computed again by a filter on it, so each payload is parsed once.
+    once = F.inline(F.transform(F.transform(F.array(ev.trimmed(F.col("payload"))), judged), read))
+    df = files.select("*", once)
     out = {f: F.col(f"_f.{f}") for f in ev.EVENT_TEXT_FIELDS}
     out[ev.RATE_FIELD] = ev.finite(F.col(f"_f.{ev.RATE_FIELD}"))
-    out["extras"] = F.when(F.col("_valid"), ev.extra_fields(F.col("_text")))
-    return df.withColumns(out).drop("_v", "_text", "_f")
+    return df.withColumns(out).drop("_f")
 
 
 def bronze_events(parsed_files: DataFrame, ingested_at: Column | None = None) -> DataFrame:
@@ -78,17 +72,20 @@ def rejected_files(parsed_files: DataFrame) -> DataFrame:
         "file_name", "arrived_at", "motivo", F.length("payload").cast("long").alias("n_chars"))
 
 
+def valid_listings(files: DataFrame) -> DataFrame:
+    """Event time, rate and arrival of every listed valid file; a file listed twice has two equal rows."""
+    return parse_files(files).where("_valid").select(
+        "file_name", "arrived_at", "event_id", "id_municipio", "event_type",
+        ev.event_time(F.col("timestamp")).alias("event_time"), F.col(ev.RATE_FIELD).alias("taxa"))
+
+
 def valid_events(files: DataFrame) -> DataFrame:
-    """One row per valid file with its event time, rate and arrival.
+    """One row per valid file.
 
-    Parsing is a narrow step, so it runs before the de-duplication of
-    repeated listings; the shuffle on the file name then carries only the
-    few parsed columns, never the payload text.
+    Listings are parsed first, so the shuffle on the file name carries only
+    the few parsed columns, never the payload text.
     """
-    p = parse_files(files).where("_valid")
-    small = p.select("file_name", "arrived_at", "event_id", "id_municipio", "event_type",
-                     ev.event_time(F.col("timestamp")).alias("event_time"), F.col(ev.RATE_FIELD).alias("taxa"))
-    return one_per_file(small)
+    return one_per_file(valid_listings(files))
 
 
 def dedup_events(valid: DataFrame) -> DataFrame:
@@ -105,10 +102,21 @@ def dedup_events(valid: DataFrame) -> DataFrame:
                     F.col("_k.file_name").alias("file_name"), F.col("_k.arrived_at").alias("arrived_at"))
 
 
+def utc_hour(instant: Column) -> Column:
+    """The full UTC hour, whatever the session's time zone."""
+    hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(instant) / hour) * hour)
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC date, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int"))
+
+
 def hourly_counts(events: DataFrame) -> DataFrame:
     """Events per UTC hour and normalized type, distinct municipalities, mean rate."""
     rows = events.where(F.col("event_time").isNotNull()).select(
-        F.date_trunc("hour", "event_time").alias("hora"), ev.normalized_type(F.col("event_type")).alias("event_type"),
+        utc_hour(F.col("event_time")).alias("hora"), ev.normalized_type(F.col("event_type")).alias("event_type"),
         "id_municipio", "taxa")
     return rows.groupBy("hora", "event_type").agg(
         F.count(F.lit(1)).alias("eventos"), F.count_distinct("id_municipio").alias("municipios"),
@@ -118,7 +126,7 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 def late_arrivals(valid: DataFrame, limit_seconds: int = LATE_LIMIT_SECONDS) -> DataFrame:
     """Per UTC arrival day: files, late, early, without event time, and the largest delay."""
     delay_us = F.unix_micros("arrived_at") - F.unix_micros("event_time")
-    rows = valid.select(F.to_date("arrived_at").alias("dia"), delay_us.alias("_d"), "event_time")
+    rows = valid.select(utc_date(F.col("arrived_at")).alias("dia"), delay_us.alias("_d"), "event_time")
     g = rows.groupBy("dia").agg(
         F.count(F.lit(1)).alias("arquivos"),
         count_where(F.col("_d") > limit_seconds * 1_000_000).alias("atrasados"),
@@ -201,7 +209,8 @@ def rate_vs_target(latest: DataFrame, targets: DataFrame, indicator_ids: DataFra
 
 
 def _dedup(spark, d):
-    return dedup_events(valid_events(read_event_files(spark, d)))
+    # Listings of one file share the event's key, so collapsing events collapses them too.
+    return dedup_events(valid_listings(read_event_files(spark, d)))
 
 
 def q_event_dedup(spark: SparkSession, d: str) -> DataFrame:

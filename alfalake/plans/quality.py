@@ -98,7 +98,6 @@ def check_relationship(left: DataFrame | None, left_name: str, left_col: str,
     count and the examples a distributed top-5, so the orphans are never
     collected in one place.
     """
-    spark = (left or right).sparkSession if (left is not None or right is not None) else None
     de, para = f"{left_name}.{left_col}", f"{right_name}.{right_col}"
     skipped = None
     if left is None or right is None:
@@ -106,7 +105,7 @@ def check_relationship(left: DataFrame | None, left_name: str, left_col: str,
     elif left_col not in left.columns or right_col not in right.columns:
         skipped = "ignorado: coluna ausente"
     if skipped:
-        return spark.createDataFrame([("relacionamento", de, para, None, None, skipped)], RELATIONSHIP_SCHEMA)
+        return SparkSession.active().createDataFrame([("relacionamento", de, para, None, None, skipped)], RELATIONSHIP_SCHEMA)
     orphans = key_difference(left.select(F.col(left_col).alias("_k")), right.select(F.col(right_col).alias("_k")), "_k")
     count = orphans.agg(F.count(F.lit(1)).alias("orfaos")).withColumn("_j", F.lit(1))
     examples = orphans.orderBy("_k").limit(5).agg(F.sort_array(F.collect_list("_k")).alias("exemplos")).withColumn(
@@ -128,15 +127,25 @@ def try_bronze(spark: SparkSession, input_dir: str, src: Source) -> DataFrame |
     """The Bronze view of a source, or None when its table cannot be found."""
     try:
         return bronze_view(read_source(spark, input_dir, src.name))
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def _per_source(spark, input_dir, check) -> DataFrame:
-    parts = [check(b, s.name) for s in SOURCES if (b := try_bronze(spark, input_dir, s)) is not None]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """The check of every source; a missing one gives a 'leitura' row with the error as its status."""
+    out, missing = None, []
+    for s in SOURCES:
+        bronze = try_bronze(spark, input_dir, s)
+        if bronze is None:
+            missing.append(("leitura", s.name, MISSING_SOURCE))
+        else:
+            part = check(bronze, s.name)
+            out = part if out is None else out.unionByName(part)
+    if missing:
+        errors = spark.createDataFrame(missing, "verificacao string, fonte string, status string")
+        out = errors if out is None else out.unionByName(errors, allowMissingColumns=True)
     return out
 
 
@@ -383,9 +392,10 @@ def expect_invariants(spark: SparkSession, d: str) -> DataFrame:
     tol = 1e-9
     both = F.col("taxa_2023").isNotNull() & F.col("taxa_2024").isNotNull()
     expected_change = round_half_even(F.col("taxa_2024") - F.col("taxa_2023"), 2)
-    var_v = evolution.agg(count_where(both & ~(F.abs(F.col("variacao_absoluta") - expected_change) <= tol)).alias("v"))
+    var_v = evolution.agg(count_where(both & ~F.coalesce(F.abs(F.col("variacao_absoluta") - expected_change) <= tol, F.lit(False))).alias("v"))
     expected_dist = round_half_even(F.lit(80.0) - F.col("taxa_alfabetizacao"), 2)
-    same = F.col("distancia_meta_2030").eqNullSafe(expected_dist) | (F.abs(F.col("distancia_meta_2030") - expected_dist) <= tol)
+    same = F.col("distancia_meta_2030").eqNullSafe(expected_dist) | F.coalesce(
+        F.abs(F.col("distancia_meta_2030") - expected_dist) <= tol, F.lit(False))
     dist_v = ranking.agg(count_where(~same).alias("v"))
     return _expectation("ranking_sequencia", rank_v).unionByName(_expectation("variacao_formula", var_v)).unionByName(
         _expectation("distancia_formula", dist_v))

@@ -52,17 +52,18 @@ def read_source(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return read_raw(spark, input_dir, source(name).table)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A headered CSV file with every column read as text.
 
     Doubled quotes inside quoted fields are unescaped, nothing is inferred,
-    and empty cells come back as null.
+    and empty cells come back as null.  Only files with line ends inside
+    quoted fields need ``multi_line``; others are split over many tasks.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("encoding", "UTF-8")
         .csv(path)
     )

@@ -72,14 +72,13 @@ def write_batch(parsed_batch: DataFrame, batch_id: int, bronze_path: str, reject
 
     Each output goes to ``<table>/lote=<batch id>``; a batch replayed after
     a crash overwrites its own folder, so a restart never duplicates rows.
-    Files become visible only when the write job commits, and an empty
-    output writes nothing.
+    Files become visible only when the write job commits.  An output without
+    rows is written too, so both tables can be read after any batch.
     """
     parsed_batch.persist()
     try:
         for df, path in ((bronze_events(parsed_batch), bronze_path), (rejected_files(parsed_batch), rejected_path)):
-            if not df.isEmpty():
-                df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+            df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
     finally:
         parsed_batch.unpersist()
 
