@@ -26,7 +26,7 @@ _CUTS = re.compile(r"(?= [!-~À-ɏ])|(?<=[!-~À-ɏ])(?=\n[!-~À-ɏ])|(?<=[!-~À-
 _UNSAFE = re.compile(r" (?![!-~À-ɏ])|\n(?![!-~À-ɏ])|\.(?<![0-9A-Za-zß-öø-ÿ]\.)|,(?<![0-9A-Za-zß-öø-ÿ],)|\0")
 
 #: Distinct pieces remembered per process. Beyond half of them, those not seen since the last such moment are forgotten.
-REMEMBERED = 500_000
+REMEMBERED = 1_200_000
 
 
 def pieces_of(text: str) -> list[str]:
