@@ -1,46 +1,40 @@
 """Distributed statistics: exact quantiles, Gini coefficient, summaries.
 
-Exact order statistics need each value's position in its group.  Positions
-come from ``number_rows``, which spreads a large group over many tasks, so
-neither a quantile nor a Gini coefficient ever holds a whole group in one
-task or on the Spark driver.
+Exact order statistics need each value's position in its group.  Rows are
+first counted per group and value, before the shuffle and after it, so a value
+that most rows share is one row with a count.  Running totals of the counts
+then give the positions of every value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alfalake.operators.ranking import number_rows
+
+def value_positions(df: DataFrame, value: str, partition: Sequence[str] = ()) -> DataFrame:
+    """Per group and distinct non-null value: _c rows, _before rows with smaller values, _n rows in the group."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*partition, value).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*partition)
+    upto = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumns({"_before": F.sum("_c").over(upto) - F.col("_c"), "_n": F.sum("_c").over(group)})
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], partition: Sequence[str] = ()) -> DataFrame:
-    """Linearly interpolated quantiles per group (position p * (n - 1)).
+    """Linearly interpolated quantiles per group (position p * (n - 1), counted from 0)."""
+    def at(place):
+        return F.max(F.when((F.col("_before") <= place) & (place < F.col("_before") + F.col("_c")), F.col(value)))
 
-    Values are numbered 0..n-1 in ascending order; for each quantile only
-    the two rows at floor and ceil of its position contribute, through one
-    conditional aggregate per group.
-    """
-    partition = list(partition)
-    vals = df.select(*partition, value).where(F.col(value).isNotNull())
-    ranked = number_rows(vals, [F.asc(value)], partition, out="_pos", group_size="_n")
-    pos = F.col("_pos") - 1
     aggs = []
     for name, p in probs.items():
-        at = F.lit(p) * (F.col("_n") - 1)
-        lo, hi = F.floor(at), F.ceil(at)
-        frac = at - lo
-        lo_v = F.max(F.when(pos == lo, F.col(value)))
-        hi_v = F.max(F.when(pos == hi, F.col(value)))
-        aggs += [lo_v.alias(f"_lo_{name}"), hi_v.alias(f"_hi_{name}"), F.max(frac).alias(f"_f_{name}")]
-    g = ranked.groupBy(*partition).agg(*aggs)
-    out = []
-    for name in probs:
-        lo_v, hi_v, f = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_f_{name}")
-        out.append((lo_v + (hi_v - lo_v) * f).alias(name))
-    return g.select(*partition, *out)
+        place = F.lit(p) * (F.col("_n") - 1)
+        aggs += [at(F.floor(place)).alias(f"_lo_{name}"), at(F.ceil(place)).alias(f"_hi_{name}"),
+                 F.max(place - F.floor(place)).alias(f"_f_{name}")]
+    found = value_positions(df, value, partition).groupBy(*partition).agg(*aggs)
+    return found.select(*partition, *[
+        (F.col(f"_lo_{q}") + (F.col(f"_hi_{q}") - F.col(f"_lo_{q}")) * F.col(f"_f_{q}")).alias(q) for q in probs])
 
 
 def describe(df: DataFrame, value: str, partition: Sequence[str] = ()) -> DataFrame:
@@ -73,18 +67,13 @@ def gini(df: DataFrame, value: str, partition: Sequence[str]) -> DataFrame:
     """Gini coefficient per group: sum |xi - xj| over ordered pairs / (2 n^2 mean).
 
     With values sorted ascending and numbered i = 1..n, the pair sum equals
-    2 * sum((2i - n - 1) * x_i), so no pairs are ever formed.  Null when the
-    mean is zero; a single value gives zero.
+    2 * sum((2i - n - 1) * x_i), so no pairs are ever formed; c equal values
+    with b smaller ones add c * (2b + c - n) * x.  Null when the mean is
+    zero; a single value gives zero.
     """
-    partition = list(partition)
-    vals = df.select(*partition, value).where(F.col(value).isNotNull())
-    ranked = number_rows(vals, [F.asc(value)], partition, out="_i", group_size="_n")
-    weight = (F.col("_i") * 2 - F.col("_n") - 1).cast("double")
-    g = ranked.groupBy(*partition).agg(
-        F.count(F.lit(1)).alias("municipios"),
-        F.avg(value).alias("media"),
-        F.sum(weight * F.col(value)).alias("_w"),
-    )
+    weight = (F.col("_c") * (2 * F.col("_before") + F.col("_c") - F.col("_n"))).cast("double")
+    g = value_positions(df, value, partition).groupBy(*partition).agg(
+        F.sum("_c").alias("municipios"), (F.sum(F.col("_c") * F.col(value)) / F.sum("_c")).alias("media"),
+        F.sum(weight * F.col(value)).alias("_w"))
     den = F.col("municipios").cast("double") * F.col("municipios") * F.col("media")
-    return g.select(*partition, "municipios", "media",
-                    F.when(F.col("media") != 0, F.col("_w") / den).alias("gini"))
+    return g.select(*partition, "municipios", "media", F.when(F.col("media") != 0, F.col("_w") / den).alias("gini"))

@@ -56,20 +56,20 @@ def parse_files(files: DataFrame) -> DataFrame:
     return df.withColumns(out).drop("_f")
 
 
-def bronze_events(parsed_files: DataFrame, ingested_at: Column | None = None) -> DataFrame:
-    """Bronze rows of valid files: the fields, extras, payload and lineage."""
+def bronze_events(parsed_files: DataFrame, ingested_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze rows of valid files: the fields, extras, payload and lineage, and the columns in ``keep``."""
     ts = ingested_at if ingested_at is not None else F.date_format(
         F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     return parsed_files.where("_valid").select(
         *ev.EVENT_TEXT_FIELDS, ev.RATE_FIELD, "extras", "payload",
         F.col("file_name").alias("_source_file"), ts.alias("_ingestion_timestamp"),
-        F.lit(PIPELINE_VERSION).alias("_pipeline_version"))
+        F.lit(PIPELINE_VERSION).alias("_pipeline_version"), *keep)
 
 
-def rejected_files(parsed_files: DataFrame) -> DataFrame:
+def rejected_files(parsed_files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Files that are not exactly one JSON object, with the reason and size in characters."""
     return parsed_files.where(~F.col("_valid")).select(
-        "file_name", "arrived_at", "motivo", F.length("payload").cast("long").alias("n_chars"))
+        "file_name", "arrived_at", "motivo", F.length("payload").cast("long").alias("n_chars"), *keep)
 
 
 def valid_listings(files: DataFrame) -> DataFrame:

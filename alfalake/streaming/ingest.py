@@ -16,6 +16,10 @@ its own folder in both tables and a replayed batch replaces it, and the
 checkpoint makes a restart resume after the last committed batch, so no
 file is lost or written twice.  Nothing is de-duplicated beyond repeated listings of one
 file name: re-sent events under new names stay separate rows.
+
+A repeated listing has the arrival time of the first.  Both tables have a folder
+for each arrival day, so a batch is compared with the earlier files of its own
+days only, and the stream keeps no state that grows.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from alfalake.plans.events import bronze_events, parse_files, rejected_files
+from alfalake.plans.events import bronze_events, parse_files, rejected_files, utc_date
 
 EVENT_FILE_SCHEMA = "file_name string, arrived_at timestamp, payload string"
 POLL_INTERVAL = "3 seconds"
@@ -53,34 +57,37 @@ def listing_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def distinct_files(files: DataFrame) -> DataFrame:
-    """Drop repeated listings of the same file name, exactly.
-
-    The state holds one key per file name, spread over the shuffle
-    partitions of the state store.  No watermark is used: files are not
-    guaranteed to be read in arrival order, and a watermark would drop a
-    genuine file read after a newer one.
-    """
-    return files.dropDuplicates(["file_name"])
+BATCH_COLUMN, DAY_COLUMN = "lote", "dia_chegada"
 
 
-BATCH_COLUMN = "lote"
+def earlier_names(spark: SparkSession, path: str, name_column: str, days: list, batch_id: int) -> DataFrame:
+    """file_name and arrival day of the files that earlier batches wrote to a table for these arrival days."""
+    schema = f"{name_column} string, {BATCH_COLUMN} long, {DAY_COLUMN} string"
+    rows = spark.read.schema(schema).parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
+    return rows.where(F.col(DAY_COLUMN).isin(days)).select(F.col(name_column).alias("file_name"), DAY_COLUMN)
 
 
-def write_batch(parsed_batch: DataFrame, batch_id: int, bronze_path: str, rejected_path: str) -> None:
-    """Write one micro-batch to both tables, replacing that batch's folder.
+def write_batch(files: DataFrame, batch_id: int, bronze_path: str, rejected_path: str) -> None:
+    """Write one micro-batch of inbox rows to both tables, replacing that batch's folder.
 
     Each output goes to ``<table>/lote=<batch id>``; a batch replayed after
     a crash overwrites its own folder, so a restart never duplicates rows.
-    Files become visible only when the write job commits.  An output without
-    rows is written too, so both tables can be read after any batch.
+    Files become visible only when the write job commits.
     """
-    parsed_batch.persist()
+    spark = files.sparkSession
+    files = files.withColumn(DAY_COLUMN, F.coalesce(utc_date(F.col("arrived_at")).cast("string"), F.lit("sem_data")))
+    parsed = parse_files(files).dropDuplicates(["file_name", DAY_COLUMN])
+    if batch_id:
+        days = [r[0] for r in files.select(DAY_COLUMN).distinct().collect()]
+        for path, name in ((bronze_path, "_source_file"), (rejected_path, "file_name")):
+            parsed = parsed.join(earlier_names(spark, path, name, days, batch_id), ["file_name", DAY_COLUMN], "left_anti")
+    parsed.persist()
     try:
-        for df, path in ((bronze_events(parsed_batch), bronze_path), (rejected_files(parsed_batch), rejected_path)):
-            df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        for rows, path in ((bronze_events(parsed, keep=(DAY_COLUMN,)), bronze_path),
+                           (rejected_files(parsed, keep=(DAY_COLUMN,)), rejected_path)):
+            rows.write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
     finally:
-        parsed_batch.unpersist()
+        parsed.unpersist()
 
 
 def start_ingest(files: DataFrame, bronze_path: str, rejected_path: str, checkpoint_dir: str,
@@ -89,12 +96,9 @@ def start_ingest(files: DataFrame, bronze_path: str, rejected_path: str, checkpo
 
     One query per source matters when the source archives consumed files:
     every file is read once, parsed once, and routed to one of the two
-    tables.  Sessions from ``build_session`` keep the de-duplication state
-    in the RocksDB state store, which keeps memory flat however many file
-    names are seen.
+    tables.
     """
-    parsed = parse_files(distinct_files(files))
-    w = parsed.writeStream.foreachBatch(lambda df, i: write_batch(df, i, bronze_path, rejected_path)).option(
+    w = files.writeStream.foreachBatch(lambda df, i: write_batch(df, i, bronze_path, rejected_path)).option(
         "checkpointLocation", f"{checkpoint_dir}/ingest")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=poll_interval)
     return w.start()
@@ -105,19 +109,20 @@ def run_until_caught_up(files: DataFrame, bronze_path: str, rejected_path: str,
     start_ingest(files, bronze_path, rejected_path, checkpoint_dir, available_now=True).awaitTermination()
 
 
-BRONZE_EVENT_COLUMNS = ("event_id", "timestamp", "event_type", "id_municipio", "taxa_alfabetizacao_atualizada",
-                        "extras", "payload", "_source_file", "_ingestion_timestamp", "_pipeline_version")
-REJECTED_COLUMNS = ("file_name", "arrived_at", "motivo", "n_chars")
+BRONZE_EVENT_SCHEMA = (
+    "event_id string, timestamp string, event_type string, id_municipio string, taxa_alfabetizacao_atualizada double, "
+    "extras map<string,string>, payload string, _source_file string, _ingestion_timestamp string, _pipeline_version string")
+REJECTED_SCHEMA = "file_name string, arrived_at timestamp, motivo string, n_chars long"
 
 
 def read_bronze_events(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The rows of the Bronze event table (all committed batches)."""
-    return spark.read.parquet(bronze_path).select(*BRONZE_EVENT_COLUMNS)
+    return spark.read.schema(BRONZE_EVENT_SCHEMA).parquet(bronze_path).drop(BATCH_COLUMN, DAY_COLUMN)
 
 
 def read_rejected(spark: SparkSession, rejected_path: str) -> DataFrame:
     """The quarantine list: one row per rejected file with its reason."""
-    return spark.read.parquet(rejected_path).select(*REJECTED_COLUMNS)
+    return spark.read.schema(REJECTED_SCHEMA).parquet(rejected_path).drop(BATCH_COLUMN, DAY_COLUMN)
 
 
 # ---------------------------------------------------------------------------

@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from alfalake.plans import events as E
 from alfalake.streaming.ingest import listing_stream
 from alfalake.streaming.latest_rate import current_rates, start_latest_rates
@@ -23,3 +25,17 @@ def test_stream_equals_batch(spark, data_root):
                        available_now=True).awaitTermination()
     got = sorted(tuple(r) for r in current_rates(spark, f"{root}/changes").select(*cols).collect())
     assert got == want
+
+
+def test_earliest_copy_decides_before_its_rate_is_tested(spark):
+    # Made-up events: the first copy of evt_1 has a rate out of range, so its later copy doesn't count either.
+    event = '{"event_id": "%s", "timestamp": "2025-03-01T%s:00:00Z", "id_municipio": "29", "taxa_alfabetizacao_atualizada": %s}'
+    rows = [("b", "2025-03-02 00:00:00", event % ("evt_1", "12", 70)), ("a", "2025-03-01 13:00:00", event % ("evt_1", "12", 170)),
+            ("c", "2025-03-03 00:00:00", event % ("evt_2", "10", 60))]
+    root = tempfile.mkdtemp(prefix="alfalake-rates-")
+    for file_name, arrived, payload in rows:
+        spark.createDataFrame([(file_name, arrived, payload)], "file_name string, arrived_at string, payload string").withColumn(
+            "arrived_at", F.col("arrived_at").cast("timestamp")).coalesce(1).write.mode("append").parquet(f"{root}/inbox")
+    start_latest_rates(listing_stream(spark, f"{root}/inbox", max_files_per_trigger=1), f"{root}/table", f"{root}/ckpt",
+                       available_now=True).awaitTermination()
+    assert [(r.taxa_atual, r.event_id, r.eventos) for r in current_rates(spark, f"{root}/table").collect()] == [(60.0, "evt_2", 1)]

@@ -65,3 +65,15 @@ def test_listing_restart_equals_single_run(spark, data_root):
     assert a.count() == b.count() == files.select("file_name").distinct().count() - read_rejected(
         spark, one[1]).count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_repeated_listings_and_a_run_without_rejected_files(spark):
+    root = tempfile.mkdtemp(prefix="alfalake-repeat-")
+    row = spark.createDataFrame([("a.json", GOOD % 1)], "file_name string, payload string").selectExpr(
+        "file_name", "timestamp '2025-03-01 10:00:00' AS arrived_at", "payload").coalesce(1)
+    paths = (f"{root}/bronze", f"{root}/rejected", f"{root}/ckpt")
+    for _ in range(3):  # the same file is listed again in later batches
+        row.write.mode("append").parquet(f"{root}/inbox")
+        run_until_caught_up(listing_stream(spark, f"{root}/inbox"), *paths)
+    assert read_bronze_events(spark, paths[0]).count() == 1
+    assert read_rejected(spark, paths[1]).count() == 0
