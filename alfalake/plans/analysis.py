@@ -8,7 +8,7 @@ coverage between indicators and targets, and the long form of targets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alfalake.functions.expressions import (
@@ -177,6 +177,32 @@ def network_comparison(indicators: DataFrame, networks=NETWORK_CODES) -> DataFra
         *[F.avg(F.when(F.col("rede") == k, F.col("taxa_alfabetizacao"))).alias(f"taxa_rede_{k}") for k in networks])
 
 
+REGIONS = {"1": "Norte", "2": "Nordeste", "3": "Sudeste", "4": "Sul", "5": "Centro-Oeste"}
+
+
+def regional_gap(indicators: DataFrame) -> DataFrame:
+    """Per region and year: mean rates, the distance to the leading region and its change, private against public schools.
+
+    A municipality's rows are averaged first, so each municipality counts
+    once.  The windows see one row per region and year.
+    """
+    place = F.trim("id_municipio")
+    region = F.create_map(*[F.lit(x) for pair in REGIONS.items() for x in pair])
+    rate, network = F.col("taxa_alfabetizacao"), F.col("rede")
+    rows = indicators.where(F.col("ano").isNotNull() & rate.isNotNull()).withColumns(
+        {"_id": place, "regiao": F.try_element_at(region, F.substring(place, 1, 1))}).where("regiao IS NOT NULL")
+    each = rows.groupBy("regiao", "ano", "_id").agg(
+        F.avg(rate).alias("t"), F.avg(F.when(network.between(1, 4), rate)).alias("pub"),
+        F.avg(F.when(network == 5, rate)).alias("priv"))
+    g = each.groupBy("regiao", "ano").agg(F.count(F.lit(1)).alias("municipios"), F.avg("t").alias("taxa_media"),
+                                          F.avg("pub").alias("taxa_publica"), F.avg("priv").alias("taxa_privada"))
+    g = g.withColumn("diferenca_lider", F.col("taxa_media") - F.max("taxa_media").over(Window.partitionBy("ano")))
+    last_year = F.max("diferenca_lider").over(Window.partitionBy("regiao").orderBy("ano").rangeBetween(-1, -1))
+    return g.select("regiao", "ano", "municipios", "taxa_media", "diferenca_lider",
+                    (F.col("diferenca_lider") - last_year).alias("variacao_diferenca"), "taxa_publica", "taxa_privada",
+                    (F.col("taxa_privada") - F.col("taxa_publica")).alias("diferenca_redes"))
+
+
 def match_rate(consolidated: DataFrame, name: str) -> DataFrame:
     """Rows, rows with a 2030 target, and their share, for one consolidated table."""
     g = consolidated.agg(F.count(F.lit(1)).alias("linhas"), F.count("meta_alfabetizacao_2030").alias("com_meta"))
@@ -244,6 +270,10 @@ def q_network_comparison(spark: SparkSession, d: str) -> DataFrame:
     return network_comparison(silver.state_indicators(spark, d))
 
 
+def q_regional_gap(spark: SparkSession, d: str) -> DataFrame:
+    return regional_gap(silver.municipality_indicators(spark, d))
+
+
 def q_municipality_evolution(spark: SparkSession, d: str) -> DataFrame:
     return gold.evolution(silver.municipality_consolidated(spark, d), "id_municipio")
 
