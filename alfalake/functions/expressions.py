@@ -64,6 +64,22 @@ def parse_number(c: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_LITERAL), t.try_cast("double"))
 
 
+def sql_name(column: str) -> str:
+    """The column's name quoted for SQL text."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A text as a literal of SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def number_sql(column: str) -> str:
+    """``parse_number`` of a column as SQL text."""
+    text = f"trim(CAST({sql_name(column)} AS STRING))"
+    return f"CASE WHEN {text} RLIKE {sql_text(DECIMAL_LITERAL)} THEN try_cast({text} AS DOUBLE) END"
+
+
 def parse_whole(c: str | Column, name: str = "value") -> Column:
     """Integer value of a decimal literal; ``'2024.0'`` is 2024.
 

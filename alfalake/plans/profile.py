@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alfalake.functions.expressions import count_where, round_half_even
 from alfalake.operators.relational import surplus_rows
 from alfalake.plans import silver
+from alfalake.plans.quality import columns_over, null_counters
 from alfalake.sources.tables import SOURCES, bronze_view, read_csv_inferred, read_raw, read_source
 
 INPUT_TABLES = ("ind_municipio", "ind_uf", "meta_municipio", "meta_uf", "meta_brasil", "event_files", "lake_inventory")
@@ -30,24 +30,24 @@ def shape(df: DataFrame, name: str) -> DataFrame:
 
 def null_profile(df: DataFrame, name: str) -> DataFrame:
     """Null count and share of every column that has nulls, one aggregate pass."""
-    cols = df.columns
-    g = df.agg(F.count(F.lit(1)).alias("_rows"), *[count_where(F.col(c).isNull()).alias(f"_n{i}")
-                                                   for i, c in enumerate(cols)])
-    items = F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(f"_n{i}").alias("nulos")) for i, c in enumerate(cols)])
-    long = g.select("_rows", F.inline(items)).where(F.col("nulos") > 0)
-    return long.select(F.lit(name).alias("tabela"), "coluna", "nulos",
-                       round_half_even(F.col("nulos") * 100.0 / F.col("_rows"), 1).alias("pct"))
+    return df.agg(*null_counters(df.columns)).select(
+        F.lit(name).alias("tabela"), F.inline(columns_over(df.columns, 0.0)))
 
 
 def table_summary(df: DataFrame, name: str) -> DataFrame:
-    """Surplus identical rows, mean null percentage over columns, OK or WARN."""
-    cols = df.columns
-    g = df.agg(F.count(F.lit(1)).alias("_rows"), surplus_rows(df).alias("duplicatas"),
-               *[count_where(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
-    total_nulls = sum((F.col(f"_n{i}") for i in range(len(cols))), F.lit(0))
-    mean_pct = F.when(F.col("_rows") > 0, total_nulls * 100.0 / (F.col("_rows") * len(cols))).otherwise(F.lit(0.0))
-    return g.select(F.lit(name).alias("tabela"), "duplicatas", mean_pct.cast("double").alias("nulos_medio_pct"),
-                    F.when(F.col("duplicatas") == 0, "OK").otherwise("WARN").alias("status"))
+    """Surplus identical rows, mean null percentage over columns, OK or WARN.
+
+    Two aggregates, as only the first has to bring equal rows together.
+    """
+    repeats = df.agg(surplus_rows(df).alias("duplicatas"))
+    cells = F.aggregate("_nulls", F.lit(0).cast("long"), lambda total, n: total + n)
+    nulls = df.agg(*null_counters(df.columns)).select(
+        F.when(F.col("_rows") > 0, cells * 100.0 / (F.col("_rows") * len(df.columns))).otherwise(F.lit(0.0))
+        .cast("double").alias("nulos_medio_pct"))
+    both = repeats.unionByName(nulls, allowMissingColumns=True).agg(
+        F.max("duplicatas").alias("duplicatas"), F.max("nulos_medio_pct").alias("nulos_medio_pct"))
+    return both.select(F.lit(name).alias("tabela"), "duplicatas", "nulos_medio_pct",
+                       F.when(F.col("duplicatas") == 0, "OK").otherwise("WARN").alias("status"))
 
 
 def q_profile_shape(spark: SparkSession, d: str) -> DataFrame:

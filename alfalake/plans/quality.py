@@ -1,6 +1,6 @@
 """Data quality: Bronze checks, the Silver gate, the suite, and expectations.
 
-Each check of a table is one wide aggregate over that table (all columns
+Each check of a table is one aggregate over that table (all columns
 at once), so a table is scanned once per check no matter how many columns
 it has.  Reports are small DataFrames; only the pass/fail verdict is ever
 brought to the Spark driver, to stop a run.
@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from alfalake.functions.expressions import BANDS, TRENDS, count_where, parse_number, round_half_even
+from alfalake.functions.expressions import BANDS, TRENDS, count_where, number_sql, round_half_even, sql_name
 from alfalake.operators.relational import duplicate_summary, key_difference, surplus_rows
 from alfalake.plans import gold, silver
 from alfalake.sources.tables import SOURCES, Source, bronze_view, read_source
@@ -45,49 +45,75 @@ def check_duplicates(bronze: DataFrame, fonte: str) -> DataFrame:
                     F.when(F.col("duplicatas") == 0, STATUS_OK).otherwise(STATUS_WARN).alias("status"))
 
 
+def _counts(conditions: Sequence[str]) -> Column:
+    """Aggregate: for each SQL condition the rows that meet it, as one array.
+
+    The conditions are SQL text, because a wide table needs dozens of them and
+    building each from column objects takes longer than counting.
+    """
+    return F.expr(f"CAST(array({', '.join(f'count_if({c})' for c in conditions)}) AS array<bigint>)")
+
+
+def null_counters(cols: Sequence[str]) -> list[Column]:
+    return [F.count(F.lit(1)).alias("_rows"), _counts([f"{sql_name(c)} IS NULL" for c in cols]).alias("_nulls")]
+
+
+def columns_over(cols: Sequence[str], limit_pct: float) -> Column:
+    """From the null counters: the columns whose null share is above the limit."""
+    def described(n: Column, i: Column) -> Column:
+        pct = n * 100.0 / F.col("_rows")
+        return F.struct(F.get(_texts(cols), i).alias("coluna"), n.alias("nulos"), round_half_even(pct, 1).alias("pct"),
+                        (pct > limit_pct).alias("_over"))
+
+    listed = F.filter(F.transform(F.when(F.col("_rows") > 0, F.col("_nulls")).otherwise(F.slice("_nulls", 1, 0)), described),
+                      lambda x: x["_over"])
+    return F.transform(listed, lambda x: F.struct(x["coluna"].alias("coluna"), x["nulos"].alias("nulos"), x["pct"].alias("pct")))
+
+
+def _texts(values: Sequence[str]) -> Column:
+    return F.array(*[F.lit(v) for v in values]).cast("array<string>")
+
+
+def range_rules(cols: Sequence[str]) -> list[tuple[str, str, str]]:
+    """Column, problem and SQL condition: negative numbers anywhere, and above 100 in percent-like columns."""
+    rules = []
+    for c in cols:
+        rules.append((c, "valores negativos", f"{number_sql(c)} < 0"))
+        if any(h in c.lower() for h in PERCENT_HINTS):
+            rules.append((c, "acima de 100", f"{number_sql(c)} > 100"))
+    return rules
+
+
+def range_counter(rules: Sequence[tuple[str, str, str]]) -> Column:
+    return _counts([condition for _, _, condition in rules]).alias("_range")
+
+
+def range_alerts(rules: Sequence[tuple[str, str, str]]) -> Column:
+    """From the range counter: column, problem and number of rows of each broken rule."""
+    columns, problems = _texts([r[0] for r in rules]), _texts([r[1] for r in rules])
+    return F.filter(F.transform("_range", lambda n, i: F.struct(
+        F.get(columns, i).alias("coluna"), F.get(problems, i).alias("problema"), n.alias("quantidade"))),
+        lambda x: x["quantidade"] > 0)
+
+
+def _status(problems: Column) -> Column:
+    return F.when(problems > 0, STATUS_WARN).otherwise(STATUS_OK)
+
+
 def check_nulls(bronze: DataFrame, fonte: str, limit_pct: float = NULL_LIMIT_PCT) -> DataFrame:
     """Columns, in table order, whose null share is strictly above the limit."""
-    cols = bronze.columns
-    g = bronze.agg(F.count(F.lit(1)).alias("_rows"), *[count_where(F.col(c).isNull()).alias(f"_n{i}")
-                                                       for i, c in enumerate(cols)])
-    rows = F.col("_rows")
-    items = []
-    for i, c in enumerate(cols):
-        n = F.col(f"_n{i}")
-        pct = F.when(rows > 0, n * 100.0 / rows).otherwise(F.lit(0.0))
-        items.append(F.struct(F.lit(c).alias("coluna"), n.alias("nulos"), round_half_even(pct, 1).alias("pct"),
-                              (pct > limit_pct).alias("_over")))
-    listed = F.transform(F.filter(F.array(*items), lambda x: x["_over"]),
-                         lambda x: F.struct(x["coluna"].alias("coluna"), x["nulos"].alias("nulos"),
-                                            x["pct"].alias("pct")))
-    if not cols:
-        listed = F.array().cast("array<struct<coluna:string,nulos:bigint,pct:double>>")
-    out = g.select(F.lit("nulos").alias("verificacao"), F.lit(fonte).alias("fonte"),
-                   listed.alias("colunas_com_alerta"))
-    return out.withColumn("status", F.when(F.size("colunas_com_alerta") > 0, STATUS_WARN).otherwise(STATUS_OK))
+    out = bronze.agg(*null_counters(bronze.columns)).select(
+        F.lit("nulos").alias("verificacao"), F.lit(fonte).alias("fonte"),
+        columns_over(bronze.columns, limit_pct).alias("colunas_com_alerta"))
+    return out.withColumn("status", _status(F.size("colunas_com_alerta")))
 
 
 def check_consistency(bronze: DataFrame, fonte: str) -> DataFrame:
     """Negative numbers in every column, and numbers above 100 in percent-like columns."""
-    aggs, items = [], []
-    for i, c in enumerate(bronze.columns):
-        v = parse_number(c)
-        aggs.append(count_where(v < 0).alias(f"_neg{i}"))
-        items.append(F.struct(F.lit(c).alias("coluna"), F.lit("valores negativos").alias("problema"),
-                              F.col(f"_neg{i}").alias("quantidade")))
-        if any(h in c.lower() for h in PERCENT_HINTS):
-            aggs.append(count_where(v > 100).alias(f"_big{i}"))
-            items.append(F.struct(F.lit(c).alias("coluna"), F.lit("acima de 100").alias("problema"),
-                                  F.col(f"_big{i}").alias("quantidade")))
-    schema = "array<struct<coluna:string,problema:string,quantidade:bigint>>"
-    if not aggs:
-        g = bronze.agg(F.count(F.lit(1)).alias("_rows"))
-        alerts = F.array().cast(schema)
-    else:
-        g = bronze.agg(*aggs)
-        alerts = F.filter(F.array(*items), lambda x: x["quantidade"] > 0)
-    out = g.select(F.lit("consistencia").alias("verificacao"), F.lit(fonte).alias("fonte"), alerts.alias("alertas"))
-    return out.withColumn("status", F.when(F.size("alertas") > 0, STATUS_WARN).otherwise(STATUS_OK))
+    rules = range_rules(bronze.columns)
+    out = bronze.agg(range_counter(rules)).select(
+        F.lit("consistencia").alias("verificacao"), F.lit(fonte).alias("fonte"), range_alerts(rules).alias("alertas"))
+    return out.withColumn("status", _status(F.size("alertas")))
 
 
 def check_relationship(left: DataFrame | None, left_name: str, left_col: str,
@@ -191,44 +217,20 @@ def q_check_relationship(spark: SparkSession, d: str) -> DataFrame:
 SUITE_SCHEMA = "verificacao string, fonte string, quantidade bigint, status string"
 
 
-def fused_checks(bronze: DataFrame, fonte: str, limit_pct: float = NULL_LIMIT_PCT) -> DataFrame:
-    """The duplicate, null and consistency rows of one source from a single aggregate.
+def source_checks(bronze: DataFrame, fonte: str, limit_pct: float = NULL_LIMIT_PCT) -> DataFrame:
+    """The duplicate, null and consistency rows of one source.
 
-    One scan of the table computes the surplus rows, every column's null
-    count, and every column's negative and above-100 counts; the three
-    report rows are then unpacked from that one row.
+    All column counters come from one aggregate, which moves a single row per
+    task.  Duplicates are counted apart from it: only that count has to bring
+    equal rows together, and the counters would travel with every row.
     """
-    cols = bronze.columns
-    aggs = [F.count(F.lit(1)).alias("_rows"), surplus_rows(bronze).alias("_dup")]
-    alert_flags = []
-    over = []
-    for i, c in enumerate(cols):
-        aggs.append(count_where(F.col(c).isNull()).alias(f"_n{i}"))
-        v = parse_number(c)
-        aggs.append(count_where(v < 0).alias(f"_neg{i}"))
-        alert_flags.append(F.col(f"_neg{i}") > 0)
-        if any(h in c.lower() for h in PERCENT_HINTS):
-            aggs.append(count_where(v > 100).alias(f"_big{i}"))
-            alert_flags.append(F.col(f"_big{i}") > 0)
-        pct = F.when(F.col("_rows") > 0, F.col(f"_n{i}") * 100.0 / F.col("_rows")).otherwise(F.lit(0.0))
-        over.append(pct > limit_pct)
-    g = bronze.agg(*aggs)
-
-    def n_true(flags):
-        return sum((F.when(f, 1).otherwise(0) for f in flags), F.lit(0)).cast("long")
-
-    def status(n):
-        return F.when(n == 0, STATUS_OK).otherwise(STATUS_WARN)
-
-    rows = F.array(
-        F.struct(F.lit("duplicatas").alias("verificacao"), F.col("_dup").alias("quantidade"),
-                 status(F.col("_dup")).alias("status")),
-        F.struct(F.lit("nulos").alias("verificacao"), n_true(over).alias("quantidade"),
-                 status(n_true(over)).alias("status")),
-        F.struct(F.lit("consistencia").alias("verificacao"), n_true(alert_flags).alias("quantidade"),
-                 status(n_true(alert_flags)).alias("status")),
-    )
-    return g.select(F.inline(rows)).select("verificacao", F.lit(fonte).alias("fonte"), "quantidade", "status")
+    rules = range_rules(bronze.columns)
+    counted = bronze.agg(*null_counters(bronze.columns), range_counter(rules)).select(
+        F.size(columns_over(bronze.columns, limit_pct)).cast("long").alias("nulos"),
+        F.size(range_alerts(rules)).cast("long").alias("consistencia"))
+    columns = counted.unpivot([], ["nulos", "consistencia"], "verificacao", "quantidade").select(
+        "verificacao", F.lit(fonte).alias("fonte"), "quantidade", _status(F.col("quantidade")).alias("status"))
+    return check_duplicates(bronze, fonte).withColumnRenamed("duplicatas", "quantidade").unionByName(columns)
 
 
 def quality_suite_from(spark: SparkSession, load) -> DataFrame:
@@ -243,7 +245,7 @@ def quality_suite_from(spark: SparkSession, load) -> DataFrame:
         if b is None:
             parts.append(spark.createDataFrame([("leitura", s.name, None, MISSING_SOURCE)], SUITE_SCHEMA))
             continue
-        parts.append(fused_checks(b, s.name))
+        parts.append(source_checks(b, s.name))
     rel = relationship_checks_from(load).select(
         "verificacao", F.concat_ws("->", "de", "para").alias("fonte"), F.col("orfaos").alias("quantidade"), "status")
     out = parts[0]

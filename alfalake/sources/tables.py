@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alfalake.functions.expressions import NA_TOKENS, null_tokens
+from alfalake.functions.expressions import NA_TOKENS, sql_name, sql_text
 from alfalake.functions.lineage import LINEAGE_COLUMNS
 
 
@@ -79,6 +79,6 @@ def bronze_view(df: DataFrame, tokens=NA_TOKENS) -> DataFrame:
 
     Only text columns are touched; the other text is kept unchanged.
     """
-    cols = [c for c in df.columns if c not in LINEAGE_COLUMNS]
-    types = dict(df.dtypes)
-    return df.select(*[null_tokens(c, tokens).alias(c) if types[c] == "string" else F.col(c) for c in cols])
+    none = ", ".join(sql_text(t) for t in tokens)
+    return df.selectExpr(*[f"CASE WHEN {sql_name(c)} NOT IN ({none}) THEN {sql_name(c)} END AS {sql_name(c)}"
+                           if kind == "string" else sql_name(c) for c, kind in df.dtypes if c not in LINEAGE_COLUMNS])
