@@ -28,7 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from alfalake.functions.events import event_time
 from alfalake.plans.events import bronze_events, parse_files, rejected_files, utc_date
+from alfalake.streaming.batch_table import BATCH_COLUMN, DAY_COLUMN, compact, read_batches
 
 EVENT_FILE_SCHEMA = "file_name string, arrived_at timestamp, payload string"
 POLL_INTERVAL = "3 seconds"
@@ -57,13 +59,9 @@ def listing_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-BATCH_COLUMN, DAY_COLUMN = "lote", "dia_chegada"
-
-
 def earlier_names(spark: SparkSession, path: str, name_column: str, days: list, batch_id: int) -> DataFrame:
     """file_name and arrival day of the files that earlier batches wrote to a table for these arrival days."""
-    schema = f"{name_column} string, {BATCH_COLUMN} long, {DAY_COLUMN} string"
-    rows = spark.read.schema(schema).parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
+    rows = read_batches(spark, path, f"{name_column} string").where(F.col(BATCH_COLUMN) < batch_id)
     return rows.where(F.col(DAY_COLUMN).isin(days)).select(F.col(name_column).alias("file_name"), DAY_COLUMN)
 
 
@@ -117,12 +115,17 @@ REJECTED_SCHEMA = "file_name string, arrived_at timestamp, motivo string, n_char
 
 def read_bronze_events(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The rows of the Bronze event table (all committed batches)."""
-    return spark.read.schema(BRONZE_EVENT_SCHEMA).parquet(bronze_path).drop(BATCH_COLUMN, DAY_COLUMN)
+    return read_batches(spark, bronze_path, BRONZE_EVENT_SCHEMA).drop(BATCH_COLUMN, DAY_COLUMN)
 
 
 def read_rejected(spark: SparkSession, rejected_path: str) -> DataFrame:
     """The quarantine list: one row per rejected file with its reason."""
-    return spark.read.schema(REJECTED_SCHEMA).parquet(rejected_path).drop(BATCH_COLUMN, DAY_COLUMN)
+    return read_batches(spark, rejected_path, REJECTED_SCHEMA).drop(BATCH_COLUMN, DAY_COLUMN)
+
+
+def compact_events(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Rewrite the Bronze event table with one folder for each UTC day of the events' own times."""
+    return compact(spark, bronze_path, BRONZE_EVENT_SCHEMA, utc_date(event_time(F.col("timestamp"))), "_source_file", "payload")
 
 
 # ---------------------------------------------------------------------------
@@ -149,3 +152,9 @@ def q_stream_rejected_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the ingest over the inbox listing until caught up; return the quarantine list."""
     _, rejected = _ingest_listing(spark, input_dir)
     return read_rejected(spark, rejected)
+
+
+def q_event_table_compaction(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run the ingest over the inbox listing until caught up, then compact the Bronze event table."""
+    bronze, _ = _ingest_listing(spark, input_dir)
+    return compact_events(spark, bronze)
