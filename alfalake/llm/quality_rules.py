@@ -148,7 +148,7 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "t
 
 
 def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Metrics and verdict of every document."""
+    """Metrics and verdict of every document, and all rules that it fails, in an order that the sample doesn't change."""
     docs = read_documents(spark, input_dir)
     ordered = order_rules(docs)
     measured = docs.select("doc_id", text_of().alias("text")).select(
@@ -156,7 +156,7 @@ def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     failed = F.lit(False)
     for rule in BASE_RULES:
         failed = failed | _condition(rule, F.col)
+    reasons = F.array_compact(F.array(*[F.when(_condition(rule, F.col), F.lit(rule.name)) for rule in RULES]))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), first_failure(ordered, F.col).isNull().alias("kept"),
-        first_failure(ordered, F.col).alias("failed_rule"))
+        failed.alias("base_failed"), first_failure(ordered, F.col).isNull().alias("kept"), reasons.alias("failed_rules"))

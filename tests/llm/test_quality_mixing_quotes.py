@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from alfalake.llm.quality_rules import METRICS, RULES, keep_good, order_rules
+from alfalake.llm.quality_rules import METRICS, RULES, keep_good, order_rules, quality_report
 from alfalake.llm.quote_threads import link_quotes
 from alfalake.llm.source_mixing import in_mixed_order, mix_sources, one_period
 
@@ -39,6 +39,15 @@ def test_good_texts_stay_in_any_order_of_the_rules(odd_docs, empty_docs):
     assert keep_good(empty_docs).count() == 0
 
 
+def test_report_names_every_failed_rule(spark, odd_docs, odd_texts, tmp_path):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in quality_report(spark, str(tmp_path)).collect()}
+    assert all(r.kept == (r.failed_rules == []) for r in got.values())
+    by_text = {t: got[i].failed_rules for i, t in odd_texts}
+    assert (by_text[None], by_text["one"]) == (["too_short"], ["too_short"])
+    assert by_text["same line of words\n" * 80] == ["repetitive", "repeated_lines"]
+
+
 def test_a_period_stays_within_one_block():
     shares = {"a": 500, "b": 333, "c": 100, "d": 66, "e": 1}
     count = Counter()
