@@ -9,6 +9,8 @@ message its conversation and depth, and its text is left without quotes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,18 +34,25 @@ def without_quotes(text: Column) -> Column:
 
 
 def _follow(parents: DataFrame) -> DataFrame:
-    """message_id, conversation_id (the topmost message) and depth, in a number of steps that is the depth's logarithm."""
-    up = stored(parents.select("message_id", F.coalesce("parent_id", "message_id").alias("top"),
-                               F.col("parent_id").isNotNull().cast("long").alias("depth")), "quote-parents")
-    total = -1
-    while (now := up.agg(F.sum("depth")).first()[0]) != total:
-        total = now
-        above = up.where("depth > 0").select(F.col("message_id").alias("top"), F.col("top").alias("next"),
-                                             F.col("depth").alias("more"))
-        up = stored(up.join(above, "top", "left").select(
-            "message_id", F.coalesce("next", "top").alias("top"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "quote-parents")
-    return up.select("message_id", F.col("top").alias("conversation_id"), "depth")
+    """message_id, conversation_id (the topmost message) and depth, in a number of steps that is the depth's logarithm.
+
+    Each step doubles the way that a message has gone up. A message that has
+    reached the top takes no part in later steps, so that only long reply
+    chains need many.
+    """
+    def rows(which: str, top: str, depth: int) -> DataFrame:
+        return parents.where(which).select("message_id", F.col(top).alias("top"), F.lit(depth).cast("long").alias("depth"))
+
+    below, arrived = rows("parent_id IS NOT NULL", "parent_id", 1), []
+    while not below.isEmpty():
+        above = reduce(DataFrame.union, arrived, below).select(
+            F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        step = stored(below.join(above, "top", "left").select(
+            "message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("next").isNull().alias("at_top")), "quote-parents")
+        arrived.append(step.where("at_top").drop("at_top"))
+        below = step.where("NOT at_top").drop("at_top")
+    return reduce(DataFrame.union, arrived, rows("parent_id IS NULL", "message_id", 0)).withColumnRenamed("top", "conversation_id")
 
 
 def link_quotes(messages: DataFrame, id_col: str = "message_id", sent_col: str = "sent", text_col: str = "text",
