@@ -33,6 +33,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, out: str) -> DataFrame:
+    """``df`` with a number ``out`` that no other row has, stored so that it stays the same in every later use."""
+    return stored(df.withColumn(out, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def key_bucket(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(KEY_BUCKETS))
 

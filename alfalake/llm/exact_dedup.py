@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alfalake.llm.common import only_keys, read_documents, stored, text_of
+from alfalake.llm.common import numbered, only_keys, read_documents, stored, text_of
 from alfalake.session import job_folder
 
 #: State on disk; without pre-allocated files, as there are many partitions with a small state each.
@@ -36,8 +36,9 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def fingerprints(docs: DataFrame, digest: Callable[[Column], Column], id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("doc_id"), digest(normalised(text_of(text_col))).alias("digest"),
+def fingerprints(docs: DataFrame, digest: Callable[[Column], Column], id_col: str, text_col: str,
+                 row: Column) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc_id"), row.alias("row"), digest(normalised(text_of(text_col))).alias("digest"),
                        F.input_file_name().alias("content_file"))
 
 
@@ -55,9 +56,9 @@ def update_registry(spark: SparkSession, arrivals: str, registry: str, state: st
     for name, value in _STATE_SETTINGS.items():
         spark.conf.set(name, value)
     try:
-        (spark.readStream.schema("doc_id long, digest binary, content_file string").parquet(arrivals)
+        (spark.readStream.schema("doc_id long, row long, digest binary, content_file string").parquet(arrivals)
          .groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"),
-                                F.max(F.struct("doc_id", "content_file")).alias("keep"))
+                                F.max(F.struct("doc_id", "row", "content_file")).alias("keep"))
          .writeStream.outputMode("update").option("checkpointLocation", state)
          .trigger(availableNow=True).foreachBatch(write).start().awaitTermination())
     finally:
@@ -67,55 +68,60 @@ def update_registry(spark: SparkSession, arrivals: str, registry: str, state: st
 
 def read_registry(spark: SparkSession, registry: str) -> DataFrame:
     """The newest entry of each digest: groups only grow."""
-    schema = "digest binary, group_size long, keep struct<doc_id: long, content_file: string>, batch long"
+    schema = "digest binary, group_size long, keep struct<doc_id: long, row: long, content_file: string>, batch long"
     entries = spark.read.schema(schema).parquet(registry)
     return (entries.groupBy("digest").agg(F.max(F.struct("group_size", "keep")).alias("e"))
             .select("digest", "e.group_size", F.col("e.keep.doc_id").alias("keep_id"),
-                    F.col("e.keep.content_file").alias("keep_file")))
+                    F.col("e.keep.row").alias("keep_row"), F.col("e.keep.content_file").alias("keep_file")))
 
 
 def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """Per row: doc_id, digest, keep_id, keep_file, group_size.
+                text_col: str = "text", row_col: str | None = None) -> DataFrame:
+    """Per row: doc_id, row, digest, keep_id, keep_file, group_size, kept.
 
     Null texts count as empty, and empty texts are copies of each other.
-    Rows that share an id and a text share their result.  Rows without an id
-    are counted, and are kept only by a group in which no row has one.
+    Exactly one row of each text is ``kept``: of those with the largest id,
+    the one with the largest ``row``.  That is the unique number in
+    ``row_col``, or one given here.  A row without an id is kept only by a
+    group in which no row has one.
     """
     spark = docs.sparkSession
     folder = job_folder(spark, "exact-dedup")
-    prints = fingerprints(docs, digest, id_col, text_col)
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    prints = fingerprints(docs, digest, id_col, text_col, row)
     prints.write.parquet(f"{folder}/arrivals")
     update_registry(spark, f"{folder}/arrivals", f"{folder}/registry", f"{folder}/state")
     prints = spark.read.schema(prints.schema).parquet(f"{folder}/arrivals").drop("content_file")
     entries = read_registry(spark, f"{folder}/registry")
 
     # Full texts of the hits, with one row per task and distinct text before the shuffle.
-    texts = docs.select(F.col(id_col).alias("doc_id"), normalised(text_of(text_col)).alias("content"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), row.alias("row"), normalised(text_of(text_col)).alias("content"))
     hits = only_keys(texts.withColumn("digest", digest(F.col("content"))), entries.where("group_size > 1"), "digest")
     contents = hits.groupBy("digest", "content").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("last_id"))
     clashes = stored(contents.groupBy("digest").agg(F.count(F.lit(1)).alias("n_texts")).where("n_texts > 1")
                      .select("digest"), "digest-clashes")
+    result = ["doc_id", "row", "digest", "keep_id", "keep_file", "group_size", (F.col("row") == F.col("keep_row")).alias("kept")]
     found = prints.join(entries, "digest")
     if clashes.isEmpty():
-        return found.select("doc_id", "digest", "keep_id", "keep_file", "group_size")
+        return found.select(result)
 
     # Different texts with one digest: these few are grouped by the texts themselves.
-    mixed = texts.withColumn("digest", digest(F.col("content"))).join(clashes, "digest", "left_semi")
-    groups = mixed.groupBy("content").agg(F.count(F.lit(1)).alias("group_size"), F.max("doc_id").alias("keep_id"))
-    by_text = mixed.join(groups, "content").select(
-        "doc_id", "digest", "keep_id", F.lit(None).cast("string").alias("keep_file"), "group_size")
-    return found.join(clashes, "digest", "left_anti").select(by_text.columns).unionByName(by_text)
+    mixed = stored(texts.withColumn("digest", digest(F.col("content"))).join(clashes, "digest", "left_semi"), "digest-clashes")
+    groups = mixed.groupBy("content").agg(F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "row")).alias("keep"))
+    by_text = mixed.join(groups, "content").withColumns({
+        "keep_id": F.col("keep.doc_id"), "keep_row": F.col("keep.row"), "keep_file": F.lit(None).cast("string")})
+    return found.join(clashes, "digest", "left_anti").select(result).unionByName(by_text.select(result))
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows that stay, with their columns as they are; rows without an id always stay."""
-    dropped = find_copies(docs, id_col=id_col, text_col=text_col).where("doc_id <> keep_id")
-    return docs.join(dropped.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_anti").select(docs.columns)
+    """One row of each text stays, with its columns as they are, whether ids are missing, repeated or shared by texts."""
+    rows = numbered(docs, "__row")
+    dropped = find_copies(rows, id_col=id_col, text_col=text_col, row_col="__row").where("NOT kept")
+    return rows.join(dropped.select(F.col("row").alias("__row")), "__row", "left_anti").select(docs.columns)
 
 
 def copies_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document the copy that stays, itself if it is unique."""
     found = find_copies(read_documents(spark, input_dir))
-    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+    return found.select("doc_id", "keep_id", "group_size", "kept",
                         F.lower(F.hex("digest")).alias("text_sha256"), "keep_file")

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alfalake.llm.common import only_keys, read_documents, stored, text_of
+from alfalake.llm.common import numbered, only_keys, read_documents, stored, text_of
 from alfalake.llm.components import connected_components
 
 WORDS, THRESHOLD = 5, 0.8
@@ -209,9 +209,19 @@ def find_near_duplicates(docs: DataFrame, n: int = WORDS, threshold: float = THR
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group stays, the one with the smallest id; columns stay as they are."""
-    dropped = find_near_duplicates(docs, id_col=id_col, text_col=text_col).where("doc_id <> class_id")
-    return docs.join(dropped.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_anti").select(docs.columns)
+    """One row of each group stays, the one with the smallest id; columns stay as they are.
+
+    Rows are compared one by one, also when ids are missing, repeated or
+    shared by different texts.
+    """
+    rows = numbered(docs, "__row")
+    linked = (find_near_duplicates(rows, id_col="__row", text_col=text_col).where("n_links > 0")
+              .select(F.col("doc_id").alias("__row"), "class_id"))
+    members = stored(rows.select("__row", F.col(id_col).alias("id")).join(linked, "__row"), "near-members")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "__row"))
+    kept = members.groupBy("class_id").agg(first.alias("first")).select(F.col("first.__row").alias("__row"))
+    dropped = members.join(kept, "__row", "left_anti").select("__row")
+    return rows.join(dropped, "__row", "left_anti").select(docs.columns)
 
 
 def near_duplicates_report(spark: SparkSession, input_dir: str) -> DataFrame:

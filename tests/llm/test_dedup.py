@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alfalake.llm.components import connected_components
-from alfalake.llm.exact_dedup import drop_copies, find_copies, sha256
+from alfalake.llm.exact_dedup import copies_report, drop_copies, find_copies, sha256
 from alfalake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from alfalake.llm.repeated_text import find_repeated
 
@@ -35,6 +35,17 @@ def test_drop_copies_keeps_columns(odd_docs, no_id_docs, empty_docs, odd_texts):
     assert drop_copies(empty_docs).count() == 0
 
 
+def test_one_row_of_each_text_stays(spark, tmp_path):
+    rows = [(5, "a b c"), (5, "other text"), (9, "A b c"), (9, "a b c"), (None, "no id"), (None, "no id"), (None, "a b c"), (7, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = [("a b c", 9), ("no id", None), ("other text", 5), ("x", 7)]
+    assert sorted((r.text.lower(), r.doc_id) for r in drop_copies(docs).collect()) == want
+    assert sorted((r.text.lower(), r.doc_id) for r in drop_near_duplicates(docs).collect()) == [("a b c", 5), *want[1:]]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = copies_report(spark, str(tmp_path)).where("kept").collect()
+    assert sorted((r.doc_id or 0, r.group_size) for r in kept) == [(0, 2), (5, 1), (7, 1), (9, 4)]
+
+
 def ngrams(text):
     w = re.findall(r"\w+", (text or "").lower())
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
