@@ -1,73 +1,70 @@
 """Interleave the documents of several sources in proportion to target weights.
 
-Each source's documents form blocks.  A source with weight w may start its
-k-th block at slot floor(k / w) and has to by slot ceil((k + 1) / w); among the
-blocks that may start, the one with the earliest deadline comes next.  So at
-every moment each source is less than one block away from its share.  Weights
-are whole shares of a period, after which the order repeats: only one period is
-laid out, and every block finds its slot by arithmetic.  When a source has no
-blocks left, the others go on with their shares among themselves.
+Each source's documents form blocks, and each slot of the order takes one
+block.  In the exact mixture every source grows by its weight, and when a source
+has no blocks left, the others go on with their weights among themselves.  A
+block may start in the slot in which the exact mixture begins it, and has to
+before the exact mixture is through with it; among the blocks that may start,
+the one with the earliest deadline comes next.  So at every moment each source
+is less than one block away from its exact share.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import islice
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alfalake.llm.common import rank_in_group, read_documents
+from alfalake.llm.common import rank_in_group, read_documents, stored
 
 BLOCK_DOCS = 32
-#: Target weights are rounded to this many shares in all, at least one for each source.
-SHARES = 1000
-
-
-def one_period(shares: dict[str, int]) -> list[str]:
-    """The source of each slot of a period, earliest deadline first among the released blocks."""
-    period = sum(shares.values())
-    waiting = [(0, source, 0) for source in shares]  # release, source, number of the block
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * period // shares[source]), source, k))
-        _, source, k = heapq.heappop(ready)
-        slots.append(source)
-        heapq.heappush(waiting, ((k + 1) * period // shares[source], source, k + 1))
-    return slots
+#: Blocks of the order that are handed on at a time.
+BATCH = 50_000
 
 
-def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple]:
-    """Rows (source, first, n, share, period, start, slots): how the source's blocks first..first+n-1 are placed.
+def exact_mixture(blocks: dict[str, int], weights: dict[str, float]) -> Callable[[str, int], float]:
+    """The function of (source, k): how many slots have passed when the exact mixture has taken k blocks of the source.
 
-    Each stretch lasts for whole periods, or for a part of one in which a
-    source ends, so there are at most two for each source.
+    A source takes k blocks in the time k / weight, so the first to end is the
+    one with the least blocks / weight.
     """
-    total = sum(weights[s] for s in blocks)
-    shares = {s: max(1, round(SHARES * weights[s] / total)) for s in sorted(blocks)}
-    done, start, rows = dict.fromkeys(blocks, 0), 0, []
-    while shares:
-        slots = one_period(shares)
-        times = min((blocks[s] - done[s]) // share for s, share in shares.items())
-        if not times:
-            left = {s: blocks[s] - done[s] for s in shares}
-            for end, s in enumerate(slots):
-                left[s] -= 1
-                if not left[s]:
-                    slots = slots[:end + 1]
-                    break
-        period = sum(shares.values())
-        for s, share in shares.items():
-            own = [i for i, other in enumerate(slots) if other == s]
-            if own:
-                rows.append((s, done[s], max(1, times) * len(own), share, period, start, own))
-                done[s] += rows[-1][2]
-        start += max(1, times) * len(slots)
-        shares = {s: share for s, share in shares.items() if done[s] < blocks[s]}
-    return rows
+    order = sorted(blocks, key=lambda s: blocks[s] / weights[s])
+    ends = [blocks[s] / weights[s] for s in order]
+    ended = [0]
+    for s in order:
+        ended.append(ended[-1] + blocks[s])
+    going = [0.0]
+    for s in reversed(order):
+        going.append(going[-1] + weights[s])
+    going.reverse()
+
+    def slots(source: str, k: int) -> float:
+        time = k / weights[source]
+        n = bisect_left(ends, time)
+        return ended[n] + time * going[n]
+
+    return slots
+
+
+def lay_out(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[tuple[str, int, int, int, int]]:
+    """Per slot: source, block, slot, release, deadline.  Only one block of each source is held at a time."""
+    passed = exact_mixture(blocks, weights)
+    waiting = [(0, source, 0) for source in sorted(blocks) if blocks[source]]  # release, source, number of the block
+    ready: list[tuple[int, str, int, int]] = []
+    for slot in range(sum(blocks.values())):
+        while waiting and waiting[0][0] <= slot:
+            release, source, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (math.ceil(passed(source, k + 1) - 1e-6), source, k, release))
+        deadline, source, k, release = heapq.heappop(ready)
+        yield source, k, slot, release, deadline
+        if k + 1 < blocks[source]:
+            heapq.heappush(waiting, (math.floor(passed(source, k + 1) + 1e-6), source, k + 1))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS,
@@ -78,32 +75,31 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     dropped or repeated.  Without
     ``weights`` a source weighs the square root of its size, which lifts small
     ones.  A source that ``weights`` doesn't name is an error.  Rows without a
-    source form the source "".  The plan has a row for each source and stretch,
-    so its size depends on the number of sources, not on that of documents.
+    source form the source "".  One task lays out the blocks, a few numbers
+    for every ``block_docs`` documents; the documents themselves stay spread.
     """
     rows = docs.withColumn("__source", F.coalesce(F.col(source_col).cast("string"), F.lit("")))
     sizes = {r["__source"]: r["count"] for r in rows.groupBy("__source").count().collect()}  # a row for each source
     weights = weights or {s: n ** 0.5 for s, n in sizes.items()}
     if missing := sizes.keys() - weights.keys():
         raise ValueError(f"no weight for {sorted(missing)}")
-    plan = docs.sparkSession.createDataFrame(
-        schedule({s: -(-n // block_docs) for s, n in sizes.items()}, weights),
-        "source string, first long, n long, share long, period long, start long, slots array<long>")
-    plan = plan.groupBy(F.col("source").alias("__source")).agg(
-        F.collect_list(F.struct("first", "n", "share", "period", "start", "slots")).alias("__plan"))
+    blocks = {s: -(-n // block_docs) for s, n in sizes.items()}
+
+    def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _ in batches:
+            slots = lay_out(blocks, weights)
+            while some := list(islice(slots, BATCH)):
+                yield pd.DataFrame(some, columns=["__source", "__block", "slot", "release", "deadline"])
+
+    order = stored(docs.sparkSession.range(0, 1, 1, 1).mapInPandas(
+        plan, "__source string, __block long, slot long, release long, deadline long"), "mixing-order")
+    order = order.select("__source", "__block", F.struct("slot", "release", "deadline").alias("__place"))
     ranked = rank_in_group(rows.withColumn("__id", F.col(id_col)), "__source", ["__id"], out="__rank")
-    block = F.floor(F.col("__rank") / block_docs)
-    part = F.get(F.filter("__plan", lambda p: (p["first"] <= block) & (block < p["first"] + p["n"])), F.lit(0))
-    placed = ranked.join(F.broadcast(plan), "__source").withColumn("__part", part)
-    p, k = F.col("__part"), block - F.col("__part.first")
-    # In a stretch that a source's end cuts short, `slots` holds fewer than `share` blocks.
-    slot = p["start"] + F.floor(k / F.size(p["slots"])) * p["period"] + F.get(p["slots"], (k % F.size(p["slots"])).cast("int"))
+    placed = ranked.withColumn("__block", F.floor(F.col("__rank") / block_docs)).join(order, ["__source", "__block"])
     kept = [c for c in docs.columns if c != out]
-    return placed.withColumn("__slot", slot).select(*kept, F.struct(
-        block.alias("block"), F.col("__slot").alias("slot"),
-        (p["start"] + F.floor(k * p["period"] / p["share"])).alias("release"),
-        (p["start"] + F.ceil((k + 1) * p["period"] / p["share"])).alias("deadline"),
-        (F.col("__slot") * block_docs + F.col("__rank") % block_docs).alias("position")).alias(out))
+    return placed.select(*kept, F.struct(
+        F.col("__block").alias("block"), "__place.slot", "__place.release", "__place.deadline",
+        (F.col("__place.slot") * block_docs + F.col("__rank") % block_docs).alias("position")).alias(out))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:

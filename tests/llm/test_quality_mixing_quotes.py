@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from alfalake.llm.quality_rules import METRICS, RULES, keep_good, order_rules, quality_report
 from alfalake.llm.quote_threads import link_quotes
-from alfalake.llm.source_mixing import in_mixed_order, mix_sources, one_period
+from alfalake.llm.source_mixing import in_mixed_order, lay_out, mix_sources
 
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -51,12 +51,32 @@ def test_report_names_every_failed_rule(spark, odd_docs, odd_texts, tmp_path):
 def test_a_period_stays_within_one_block():
     shares = {"a": 500, "b": 333, "c": 100, "d": 66, "e": 1}
     count = Counter()
-    for t, source in enumerate(one_period(shares), 1):
+    for t, source in enumerate((row[0] for row in lay_out(shares, shares)), 1):
         count[source] += 1
         assert all(abs(t * n / 1000 - count[s]) < 1 for s, n in shares.items())
     assert count == shares
 
 
+def test_shares_are_exact_in_a_long_order():
+    blocks, weights, count = {"a": 4000, "b": 8000}, {"a": 1 / 3, "b": 2 / 3}, Counter()
+    for t, (source, *_) in enumerate(lay_out(blocks, weights), 1):
+        count[source] += 1
+        assert all(abs(t * w - count[s]) < 1 for s, w in weights.items())
+    assert count == blocks
+
+
+def test_many_small_sources_leave_a_large_one_its_share():
+    blocks = {"large": 156_250} | {f"s{i}": 32 for i in range(2000)}
+    weights = {"large": 5_000_000 ** 0.5} | {f"s{i}": 1000 ** 0.5 for i in range(2000)}
+    share, large = weights["large"] / sum(weights.values()), 0
+    for source, _, slot, release, deadline in lay_out(blocks, weights):
+        assert release <= slot < deadline
+        large += source == "large"
+        if slot < 60_000:
+            assert abs((slot + 1) * share - large) < 1
+    assert large == blocks["large"]
+
+
 def test_mixing_keeps_rows_and_deadlines(spark, odd_docs, empty_docs):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").otherwise(
         F.concat(F.lit("s"), F.col("id") % 7)).alias("source"))
