@@ -97,13 +97,15 @@ def least_matches(threshold: float, tolerance: float = TOLERANCE) -> dict[int, i
 
 
 def signatures(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, grams_digest, n_grams and bands of the documents that have a word."""
+    """Per row: doc_id, grams_digest, n_grams and bands; a document without a word has only its id and no n-grams."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 grams = ngrams(text, n)
-                if len(grams):
+                if not len(grams):
+                    rows.append((doc_id, None, 0, None))
+                else:
                     rows.append((doc_id, xxhash.xxh3_128_digest(grams.tobytes()), len(grams),
                                  bands(minhashes(grams, 0, BANDS * ROWS))))
             yield pd.DataFrame(rows, columns=["doc_id", "grams_digest", "n_grams", "bands"])
@@ -166,7 +168,8 @@ def find_near_duplicates(docs: DataFrame, n: int = WORDS, threshold: float = THR
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     known = texts.where("doc_id IS NOT NULL")
-    signed = stored(signatures(known, n), "near-signatures")
+    every = stored(signatures(known, n), "near-signatures")
+    signed = every.where("n_grams > 0")
     classes = stored(signed.groupBy("grams_digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("size")),
                      "near-classes")
 
@@ -203,7 +206,8 @@ def find_near_duplicates(docs: DataFrame, n: int = WORDS, threshold: float = THR
                          (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links")))
     with_words = signed.select("doc_id", "grams_digest").join(described, "grams_digest").select(
         "doc_id", "class_id", "n_links", F.col("rep").alias("copy_of"))
-    no_words = texts.where(F.col("doc_id").isNull() | ~F.col("text").rlike(r"(?U)\w")).select(
+    alone = every.where("n_grams = 0").select("doc_id").union(texts.where("doc_id IS NULL").select("doc_id"))
+    no_words = alone.select(
         "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"), F.col("doc_id").alias("copy_of"))
     return with_words.unionByName(no_words)
 

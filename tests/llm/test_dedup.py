@@ -80,6 +80,12 @@ def test_near_duplicates_odd_rows(odd_docs, no_id_docs, empty_docs):
     assert drop_near_duplicates(empty_docs).count() == 0
 
 
+def test_every_text_without_words_has_one_row(spark):
+    texts = ["\u2764\ufe0f", "\u00bd", "\u2460", "\u200d", "...", "", None, "word"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in find_near_duplicates(docs).collect()) == list(range(len(texts)))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(
         spark.createDataFrame([(100, 101), (102, 101)], "a long, b long"))
