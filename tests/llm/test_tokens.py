@@ -2,13 +2,16 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from alfalake.llm.packing import pack_documents, pack_lengths, sequences
+import corpus_pipeline
+from alfalake.llm.packing import STRETCH_DOCS, pack_documents, pack_lengths, sequences
 from alfalake.llm.perfect_hash import PerfectHash
+from alfalake.llm.source_mixing import mix_sources
 from alfalake.llm.token_files import TokenFile, read_token_files, write_token_files
 from alfalake.llm.tokens import WordCacheTokenizer, default_tokenizer
 from alfalake.session import job_folder
@@ -83,3 +86,20 @@ def test_packing_keeps_every_id(odd_docs, no_id_docs, empty_docs, odd_texts, dir
         assert np.frombuffer(ids, "<u4").tolist() == direct(text) + [0]
     assert {r.sequence_id: len(r.ids) // 4 for r in sequences(packed).collect()} == at
     assert pack_documents(empty_docs, default_tokenizer()).count() == 0
+
+
+def test_sequences_follow_the_mixture(spark):
+    rows = [(i, f"document {i} " * (1 + i % 40), "small" if i % 10 == 0 else "large") for i in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    place = {r.doc_id: r.position for r in mix_sources(docs).select("doc_id", "mixed.position").collect()}
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").drop("ids").collect()
+    assert {r.doc_id for r in packed} == set(place)
+    at, last, first = Counter(), {}, {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == at[r.sequence_id]
+        at[r.sequence_id] += r.length
+        first[r.sequence_id] = min(first.get(r.sequence_id, place[r.doc_id]), place[r.doc_id])
+        last[r.sequence_id] = max(last.get(r.sequence_id, 0), place[r.doc_id])
+    assert max(at.values()) <= 1024 and sorted(at) == list(range(len(at)))
+    assert [first[i] for i in range(len(at))] == sorted(first.values())
+    assert all(first[i] // STRETCH_DOCS == last[i] // STRETCH_DOCS for i in at)
