@@ -28,14 +28,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alfalake.llm.common import numbered, read_documents, text_of
+from alfalake.llm.common import numbered, read_documents, stored, text_of
 
 FILTERS = "ABCDE"
 SYMBOLS = re.compile(rb"[#$%&*|]")
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Bytes of text in one block of the matrix, unless a single document is longer.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Words fall into this many slices by hash; each slice numbers its words by itself.
 WORD_SLICES = 1 << 16
 
@@ -174,5 +174,5 @@ def audit(failed: DataFrame, labels: DataFrame) -> DataFrame:
 
 def filters_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The five filters on the documents table, per source."""
-    rows = matrix_rows(term_matrix(read_documents(spark, input_dir)))
+    rows = stored(matrix_rows(term_matrix(read_documents(spark, input_dir))), "matrix-rows")
     return audit(failed_filters(rows), spark.read.parquet(f"{input_dir.rstrip('/')}/labels.parquet"))

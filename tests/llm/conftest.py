@@ -3,16 +3,12 @@
 import random
 
 import pytest
+from made_up_texts import prose
 
 SCHEMA = ("doc_id long, text string, source string, digest string, rank int, text_no long, kept boolean, mixed int, "
           "words string, block string")
 
 
-def prose(rng, n):
-    """Invented words without meaning."""
-    return " ".join("".join(rng.choices("abdeinorst", k=rng.randint(2, 8))) for _ in range(n))
-
-
 @pytest.fixture(scope="session")
 def odd_texts():
     rng = random.Random(5)

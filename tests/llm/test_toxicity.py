@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 import pytest
-from conftest import prose
+from made_up_texts import prose
 
 from alfalake.llm.toxicity import STEP, WINDOW, Network, Reader, plain, score_toxicity, sigmoid, train, train_on
 
