@@ -9,16 +9,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alfalake.functions.expressions import GOAL_RATE, state_code
 from alfalake.plans import gold, silver
 from alfalake.plans.analysis import YEARS_TO_2030
+from alfalake.session import job_folder
 
 #: With 10,000 draws the chance's standard error is at most 0.005.
 DRAWS = 10_000
@@ -94,6 +91,35 @@ def goal_labels(scorecard: DataFrame, year: int) -> DataFrame:
         "id_municipio", (F.col("taxa_alfabetizacao") >= F.col("meta_ano_vigente")).cast("double").alias("label"))
 
 
+def fit_logistic(rows: DataFrame, features: list[str], label: str, penalty: float = 0.01) -> Column:
+    """The probability that ``label`` is 1 as an expression of ``features``, fitted to ``rows``.
+
+    Newton's method: each step is one aggregate over the rows, which gives the sums that the next coefficients need.
+    ``penalty`` holds the coefficients of standardized features back, so that a feature that never varies has none.
+    """
+    stats = rows.agg(*[f(x).alias(f"{name}_{x}") for x in features for name, f in (("mean", F.avg), ("std", F.stddev_pop))]).first()
+    xs = [F.lit(1.0)] + [(F.col(x) - stats[f"mean_{x}"]) / (stats[f"std_{x}"] or 1.0) for x in features]
+    held = np.diag([0.0] + [penalty] * len(features))
+    w, pairs = np.zeros(len(xs)), [(i, j) for i in range(len(xs)) for j in range(i + 1)]
+
+    def probability() -> Column:
+        return 1 / (1 + F.exp(-sum((x * float(c) for x, c in zip(xs, w)), F.lit(0.0))))
+
+    for _ in range(25):
+        at = rows.select(F.col(label).alias("y"), probability().alias("p"), *[x.alias(f"x{i}") for i, x in enumerate(xs)])
+        sums = at.agg(*[F.avg((F.col("p") - F.col("y")) * F.col(f"x{i}")) for i in range(len(xs))],
+                      *[F.avg(F.col("p") * (1 - F.col("p")) * F.col(f"x{i}") * F.col(f"x{j}")) for i, j in pairs]).first()
+        slope, bend = np.array(sums[:len(xs)]) + held @ w, held.copy()
+        for (i, j), v in zip(pairs, sums[len(xs):]):
+            bend[i, j] += v
+            bend[j, i] = bend[i, j]
+        step = np.linalg.solve(bend, slope)
+        w = w - step
+        if np.abs(step).max() < 1e-8:
+            break
+    return probability()
+
+
 def predict_goal(scorecard: DataFrame, year: int = 2024) -> DataFrame:
     """Per municipality with a rate in ``year``: the chance of keeping up with its targets, and the verdict.
 
@@ -114,11 +140,10 @@ def predict_goal(scorecard: DataFrame, year: int = 2024) -> DataFrame:
             return df.withColumns({f"sem_{m}": F.col(m).isNull().cast("double") for m in MEASURES}
                                   | {m: F.coalesce(m, F.lit(stats[m] or 0.0)) for m in MEASURES})
 
-        steps = [VectorAssembler(inputCols=[*MEASURES, *[f"sem_{m}" for m in MEASURES]], outputCol="raw"),
-                 StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-                 LogisticRegression(regParam=0.01)]
-        scored = Pipeline(stages=steps).fit(filled(known)).transform(filled(rows)).select(
-            "id_municipio", vector_to_array("probability")[1].alias("probabilidade"))
+        path = f"{job_folder(known.sparkSession, 'goal-model')}/rows"
+        filled(known).write.parquet(path)
+        chance = fit_logistic(known.sparkSession.read.parquet(path), [*MEASURES, *[f"sem_{m}" for m in MEASURES]], "label")
+        scored = filled(rows).select("id_municipio", chance.alias("probabilidade"))
     return scored.withColumn("atinge_meta_2030", F.col("probabilidade") >= 0.5)
 
 

@@ -1,21 +1,14 @@
-"""Shared fixtures: one local Spark session and a DuckDB runner over the test tables."""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
-import datetime
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 
 from alfalake.session import build_session
 
-PROJECT_TABLES = ("ind_municipio", "meta_municipio", "ind_uf", "meta_uf", "meta_brasil", "event_files", "lake_inventory")
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", app_name="alfalake-tests", shuffle_partitions=4)
@@ -39,54 +32,3 @@ def sf_dir(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return f"{data_root}/odd"
-
-
-def run_sql(folder: str, sql: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in PROJECT_TABLES:
-        path = f"{folder}/{t}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, (pd.Timestamp, datetime.datetime)):
-        if pd.isna(v):
-            return None
-        t = pd.Timestamp(v)
-        if t.tzinfo is not None:
-            t = t.tz_convert("UTC").tz_localize(None)
-        return t.isoformat()
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6) + 0.0
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if pd.isna(v) if not isinstance(v, (list, tuple, dict)) else False:
-        return None
-    return v
-
-
-def rows_of(pdf: pd.DataFrame, cols) -> list:
-    out = [tuple(_norm(r[c]) for c in cols) for r in pdf.to_dict("records")]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
-
-
-def assert_same(spark_df, expected: pd.DataFrame, cols=None):
-    got = spark_df.toPandas()
-    cols = list(cols or got.columns)
-    assert sorted(cols) == sorted(expected.columns.tolist()) or set(cols) <= set(expected.columns), (
-        cols, expected.columns.tolist())
-    g, e = rows_of(got, cols), rows_of(expected, cols)
-    assert len(g) == len(e), (len(g), len(e))
-    for a, b in zip(g, e):
-        assert a == b, (a, b)

@@ -3,7 +3,7 @@
 import pytest
 
 from alfalake.plans import events, gold, health, silver
-from conftest import assert_same, run_sql
+from sql_results import assert_same, run_sql
 
 CASES = [
     (silver.municipality_indicators, silver.MUNICIPALITY_INDICATORS_SQL),
