@@ -1,10 +1,10 @@
 """Column expressions that read one JSON event file.
 
 An event file is valid when its text, trimmed of whitespace, is exactly one
-JSON object.  Validation and field extraction run as built-in expressions
-(the variant parser plus a brace-depth scan over the text with its string
-literals removed), so parsing stays in the JVM for batch and streaming
-alike.
+JSON object.  Its top-level fields keep the characters that the file has: a
+number stays ``1.50``.  Where a name is repeated, its last value counts.
+Validation and field extraction run as built-in expressions, so parsing stays
+in the JVM for batch and streaming alike.
 """
 
 from __future__ import annotations
@@ -20,13 +20,18 @@ REASON_EMPTY = "vazio"
 REASON_NOT_OBJECT = "nao_objeto"
 REASON_INVALID = "invalido"
 
+#: A character for private use that stands before numbers while a text is parsed; events don't hold it.
+_NUMBER_MARK = ""
 # Unrolled with possessive loops so long strings do not deepen the regex stack.
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NEXT_NUMBER = rf'\G([^"0-9-]*+(?:{_JSON_STRING}[^"0-9-]*+)*+)({_JSON_NUMBER})(?=[\s,\]}}]|$)'
+_FLAT_OBJECT = rf'^[{{][^"{{}}\[\]]*+(?:{_JSON_STRING}[^"{{}}\[\]]*+)*+[}}]$'
+_SCALAR = rf"^(?:{_JSON_STRING}|{_JSON_NUMBER}|true|false|null)$"
 _ISO_WITH_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
-
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 JSON_WHITESPACE = " \t\n\r"
-FIELDS_SCHEMA = "struct<" + ",".join(f"`{f}`:string" for f in EVENT_TEXT_FIELDS) + f",`{RATE_FIELD}`:double>"
 
 
 def trimmed(payload: Column) -> Column:
@@ -39,58 +44,64 @@ def _depth_step(c: Column) -> Column:
 
 
 def single_value(text: Column) -> Column:
-    """True when the text holds one top-level JSON value and nothing after it.
+    """True when nothing follows the first top-level value of a text that starts with valid JSON.
 
-    String literals are blanked first (so braces inside text do not count),
-    whitespace removed, and the nesting depth followed character by
-    character: it must reach zero exactly once, and end there.  The
-    remaining skeleton is short even for long texts.
+    Scalars and objects without nested brackets, the usual events, are settled
+    by one linear match.  For others, string literals are blanked (so braces
+    inside text do not count), whitespace is removed, and the nesting depth
+    followed character by character: it must reach zero exactly once, and end
+    there.
     """
-    blanked = F.regexp_replace(text, _JSON_STRING, '""')
-    skeleton = F.regexp_replace(blanked, r"\s+", "")
+    skeleton = F.regexp_replace(F.regexp_replace(text, _JSON_STRING, '""'), r"\s+", "")
     init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("z"))
 
     def step(acc, c):
         d = acc["d"] + _depth_step(c)
         return F.struct(d.alias("d"), (acc["z"] + F.when(d == 0, 1).otherwise(0)).alias("z"))
 
-    # A scalar is one value when no whitespace splits it; a flat object (no
-    # nested brackets) is settled by one linear match; the character scan
-    # runs only for nested or odd texts.
-    scalar = ~skeleton.rlike(r"[\[{]")
-    flat = skeleton.rlike(r"^[{][^{}\[\]]*[}]$")
-    return (F.when(scalar, blanked.rlike(r"^\S+$")).when(flat, F.lit(True))
-            .otherwise(F.aggregate(F.split(skeleton, ""), init, step, lambda a: (a["z"] == 1) & (a["d"] == 0))))
+    nested = text.rlike(r"^[\[{]") & F.aggregate(F.split(skeleton, ""), init, step, lambda a: (a["z"] == 1) & (a["d"] == 0))
+    return F.when(text.rlike(_FLAT_OBJECT) | text.rlike(_SCALAR), F.lit(True)).otherwise(nested)
 
 
-def parsed(text: Column) -> Column:
-    """The variant of a trimmed text, null when it is not strict JSON."""
-    return F.try_parse_json(text)
+def members(text: Column) -> Column:
+    """The names and values of the object that a text starts with, null when that isn't strict JSON.
 
+    Numbers come as strings with a mark, which keeps their digits as written
+    and tells them from strings.  A repeated name has an entry for each value.
+    """
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.from_json(marked, "map<string,string>", _STRICT)
 
-def is_object(text: Column) -> Column:
-    """A valid single JSON value is an object exactly when its text starts with a brace."""
-    return text.startswith("{")
 
+def is_other_json(text: Column) -> Column:
+    """Whether the text is one JSON value, of whatever kind."""
+    return members(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull() & single_value(text)
 
-def fields(text: Column) -> Column:
-    """The event's fields from one typed JSON parse.
 
-    Text fields keep string content, or the text of a number; the rate is
-    kept only when it is a JSON number (a numeric string gives null), and
-    the non-finite values the parser admits become null.
-    """
-    return F.from_json(text, FIELDS_SCHEMA)
+def last_values(found: Column) -> Column:
+    """The members with one entry for each name, its last."""
+    names, entries = F.map_keys(found), F.map_entries(found)
+    last = F.map_from_entries(F.filter(entries, lambda e, i: ~F.array_contains(
+        F.slice(names, i + 2, F.size(names)), e["key"])))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), last).otherwise(found)
+
+
+def as_written(value: Column) -> Column:
+    """A string's content, or the JSON text of another value."""
+    unmarked = F.regexp_replace(F.regexp_replace(value, f"^{_NUMBER_MARK}", ""), f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(value)
 
 
-def finite(x: Column) -> Column:
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+def number(value: Column) -> Column:
+    """The value of a JSON number; null for strings, other values, and numbers beyond a double's range."""
+    found = F.when(value.startswith(_NUMBER_MARK), F.substr(value, F.lit(2)).try_cast("double"))
+    return F.when(F.abs(found) != F.lit(float("inf")), found)
 
 
-def extra_fields(text: Column, known=KNOWN_FIELDS) -> Column:
+def extra_fields(found: Column, known=KNOWN_FIELDS) -> Column:
     """Every other top-level field, name to value (strings as content, others as JSON text)."""
-    m = F.from_json(text, "map<string,string>")
-    return F.coalesce(F.map_filter(m, lambda k, v: ~k.isin(*known)), F.create_map().cast("map<string,string>"))
+    others = F.map_filter(found, lambda k, v: ~k.isin(*known))
+    return F.transform_values(others, lambda k, v: F.coalesce(as_written(v), F.lit("null")))
 
 
 def event_time(ts_text: Column) -> Column:

@@ -37,23 +37,18 @@ def one_per_file(files: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Add validity, rejection reason and the parsed fields to each file row."""
-    def judged(text: Column) -> Column:
-        return F.struct(text.alias("text"), (ev.parsed(text).isNotNull() & ev.single_value(text)).alias("json"))
-
-    def read(x: Column) -> Column:
-        is_event = x["json"] & ev.is_object(x["text"])
-        reason = (F.when(is_event, F.lit(None).cast("string")).when(x["text"] == "", F.lit(ev.REASON_EMPTY))
-                  .when(x["json"], F.lit(ev.REASON_NOT_OBJECT)).otherwise(F.lit(ev.REASON_INVALID)))
-        return F.struct(F.coalesce(is_event, F.lit(False)).alias("_valid"), reason.alias("motivo"),
-                        F.when(is_event, ev.fields(x["text"])).alias("_f"),
-                        F.when(is_event, ev.extra_fields(x["text"])).alias("extras"))
-
+    text = ev.trimmed(F.col("payload"))
     # A generated row can't be computed again by a filter on it, so each payload is parsed once.
-    once = F.inline(F.transform(F.transform(F.array(ev.trimmed(F.col("payload"))), judged), read))
+    once = F.inline(F.array(F.struct(text.alias("_text"), ev.members(text).alias("_members"), ev.single_value(text).alias("_single"))))
     df = files.select("*", once)
-    out = {f: F.col(f"_f.{f}") for f in ev.EVENT_TEXT_FIELDS}
-    out[ev.RATE_FIELD] = ev.finite(F.col(f"_f.{ev.RATE_FIELD}"))
-    return df.withColumns(out).drop("_f")
+    is_event = F.coalesce(F.col("_members").isNotNull() & F.col("_single") & F.col("_text").startswith("{"), F.lit(False))
+    reason = (F.when(is_event, F.lit(None).cast("string")).when(F.col("_text") == "", ev.REASON_EMPTY)
+              .when(~F.col("_text").startswith("{") & ev.is_other_json(F.col("_text")), ev.REASON_NOT_OBJECT)
+              .otherwise(ev.REASON_INVALID))
+    found = ev.last_values(F.col("_members"))
+    out = {"_valid": is_event, "motivo": reason} | {f: F.when(is_event, ev.as_written(found[f])) for f in ev.EVENT_TEXT_FIELDS}
+    out |= {"extras": F.when(is_event, ev.extra_fields(found)), ev.RATE_FIELD: F.when(is_event, ev.number(found[ev.RATE_FIELD]))}
+    return df.withColumns(out).drop("_text", "_members", "_single")
 
 
 def bronze_events(parsed_files: DataFrame, ingested_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
