@@ -10,7 +10,7 @@ from alfalake.functions.expressions import GOAL_RATE, TARGET_YEARS, at_least, pe
 from alfalake.plans import gold, silver
 from alfalake.plans.events import dedup_events, latest_rates, read_event_files, utc_date, valid_listings
 from alfalake.session import job_folder
-from alfalake.sources.lake import publish, published, read_folders, read_published, stage, stage_by_year
+from alfalake.sources.lake import publish, published, read_folders, read_published, stage, stage_by_year, year_of
 from alfalake.sources.tables import read_source
 
 EVENT_TYPES = ("nova_medicao_desempenho", "atualizacao_meta")
@@ -99,8 +99,8 @@ def refresh_scorecard(latest: DataFrame, targets: DataFrame, lake_root: str) ->
     old = published(spark, lake_root)[1][CURRENT]
     touched = read_published(spark, lake_root, CURRENT).where(F.col("ano").isin(years))
     new = stage_by_year(with_streamed_rates(touched, latest, targets), lake_root, CURRENT)
-    kept = [f for f in old if not any(f.endswith(f"/parte={y}") for y in years)]
-    publish(spark, lake_root, {CURRENT: kept + list(new.values())})
+    kept = [f for f in old if year_of(f) not in {str(y) for y in years}]
+    publish(spark, lake_root, {CURRENT: kept + [f for y, f in new.items() if y is not None or not kept]})
 
 
 def q_hybrid_scorecard_refresh(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_COLUMN, DAY_COLUMN = "lote", "dia_chegada"
+BATCH_COLUMN = "lote"
 SET_SCHEMA = "number long, folder string, last_batch long"
 
 #: Characters of text for each file that a compaction writes.
@@ -35,9 +35,9 @@ def newest_set(spark: SparkSession, path: str) -> Row | None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of all batches, with their batch number and arrival day."""
+    """The rows of all batches, with their batch number."""
     def read(folder: str) -> DataFrame:
-        return spark.read.schema(f"{schema}, {BATCH_COLUMN} long, {DAY_COLUMN} string").parquet(folder)
+        return spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(folder)
 
     rows, last = read(path), newest_set(spark, path)
     if last is None:
@@ -75,7 +75,7 @@ def compact(spark: SparkSession, path: str, schema: str, day: Column, key: str,
     folder = f"rows-{uuid.uuid4().hex}"
     dealt.select(*old.columns, "dia").write.partitionBy("dia").parquet(f"{path}/_compacted/{folder}")
 
-    new = spark.read.schema(f"{schema}, {BATCH_COLUMN} long, {DAY_COLUMN} string, dia date").parquet(f"{path}/_compacted/{folder}")
+    new = spark.read.schema(f"{schema}, {BATCH_COLUMN} long, dia date").parquet(f"{path}/_compacted/{folder}")
     summary = _summary(old)
     if summary != _summary(new.select(old.columns)):
         raise RuntimeError(f"the compacted rows of {path} differ from the table, which stays as it was")

@@ -17,23 +17,28 @@ checkpoint makes a restart resume after the last committed batch, so no
 file is lost or written twice.  Nothing is de-duplicated beyond repeated listings of one
 file name: re-sent events under new names stay separate rows.
 
-A repeated listing has the arrival time of the first.  Both tables have a folder
-for each arrival day, so a batch is compared with the earlier files of its own
-days only, and the stream keeps no state that grows.
+A repeated listing has the arrival time of the first.  A ledger beside the event
+table has the names of all files by arrival day, so a batch is compared with the
+earlier files of its own days only, whatever the layout of the tables, and the
+stream keeps no state that grows.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alfalake.functions.events import event_time
 from alfalake.plans.events import bronze_events, parse_files, rejected_files, utc_date
-from alfalake.streaming.batch_table import BATCH_COLUMN, DAY_COLUMN, compact, read_batches
+from alfalake.streaming.batch_table import BATCH_COLUMN, compact, read_batches
 
 EVENT_FILE_SCHEMA = "file_name string, arrived_at timestamp, payload string"
 POLL_INTERVAL = "3 seconds"
+DAY_COLUMN = "dia_chegada"
 
 
 def inbox_stream(spark: SparkSession, inbox_dir: str, archive_dir: str | None = None,
@@ -59,31 +64,42 @@ def listing_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def earlier_names(spark: SparkSession, path: str, name_column: str, days: list, batch_id: int) -> DataFrame:
-    """file_name and arrival day of the files that earlier batches wrote to a table for these arrival days."""
-    rows = read_batches(spark, path, f"{name_column} string").where(F.col(BATCH_COLUMN) < batch_id)
-    return rows.where(F.col(DAY_COLUMN).isin(days)).select(F.col(name_column).alias("file_name"), DAY_COLUMN)
+def earlier_names(spark: SparkSession, bronze_path: str, days: list[str], batch_id: int) -> DataFrame | None:
+    """file_name and arrival day of the files of these days that earlier batches took; only these days are listed."""
+    ledger = f"{bronze_path}/_names"
+    try:
+        names = spark.read.schema(f"file_name string, {DAY_COLUMN} string, {BATCH_COLUMN} long").option("basePath", ledger).parquet(
+            f"{ledger}/{DAY_COLUMN}={{{','.join(days)}}}")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return names.where(F.col(BATCH_COLUMN) < batch_id).select("file_name", DAY_COLUMN)
 
 
 def write_batch(files: DataFrame, batch_id: int, bronze_path: str, rejected_path: str) -> None:
-    """Write one micro-batch of inbox rows to both tables, replacing that batch's folder.
+    """Write one micro-batch of inbox rows to both tables, and its names to the ledger.
 
     Each output goes to ``<table>/lote=<batch id>``; a batch replayed after
-    a crash overwrites its own folder, so a restart never duplicates rows.
+    a crash overwrites its own folders, so a restart never duplicates rows.
     Files become visible only when the write job commits.
     """
     spark = files.sparkSession
     files = files.withColumn(DAY_COLUMN, F.coalesce(utc_date(F.col("arrived_at")).cast("string"), F.lit("sem_data")))
+    days = [r[0] for r in files.select(DAY_COLUMN).distinct().collect()]
+    if not days:
+        return
     parsed = parse_files(files).dropDuplicates(["file_name", DAY_COLUMN])
-    if batch_id:
-        days = [r[0] for r in files.select(DAY_COLUMN).distinct().collect()]
-        for path, name in ((bronze_path, "_source_file"), (rejected_path, "file_name")):
-            parsed = parsed.join(earlier_names(spark, path, name, days, batch_id), ["file_name", DAY_COLUMN], "left_anti")
+    earlier = earlier_names(spark, bronze_path, days, batch_id)
+    if earlier is not None:
+        parsed = parsed.join(earlier, ["file_name", DAY_COLUMN], "left_anti")
     parsed.persist()
     try:
-        for rows, path in ((bronze_events(parsed, keep=(DAY_COLUMN,)), bronze_path),
-                           (rejected_files(parsed, keep=(DAY_COLUMN,)), rejected_path)):
-            rows.write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        for rows, path in ((bronze_events(parsed), bronze_path), (rejected_files(parsed), rejected_path)):
+            rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        names = parsed.select("file_name", DAY_COLUMN, F.lit(batch_id).alias(BATCH_COLUMN)).repartition(DAY_COLUMN)
+        names.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN, BATCH_COLUMN).parquet(
+            f"{bronze_path}/_names")
     finally:
         parsed.unpersist()
 
@@ -107,6 +123,27 @@ def run_until_caught_up(files: DataFrame, bronze_path: str, rejected_path: str,
     start_ingest(files, bronze_path, rejected_path, checkpoint_dir, available_now=True).awaitTermination()
 
 
+def ingest_inbox(spark: SparkSession, inbox_dir: str, archive_dir: str, bronze_path: str, rejected_path: str,
+                 checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Ingest all files of an inbox folder and leave it empty, with every file in the archive.
+
+    The source archives the files of a batch when the next one begins.  So after the last batch an empty file of our
+    own closes the run: it starts a batch without rows, and is removed again.
+    """
+    def run() -> None:
+        run_until_caught_up(inbox_stream(spark, inbox_dir, archive_dir, max_files_per_trigger), bronze_path, rejected_path, checkpoint_dir)
+
+    run()
+    jvm = spark._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{inbox_dir.rstrip('/')}/closing-{uuid.uuid4().hex}.json")
+    fs = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.create(marker).close()
+    try:
+        run()
+    finally:
+        fs.delete(marker, False)
+
+
 BRONZE_EVENT_SCHEMA = (
     "event_id string, timestamp string, event_type string, id_municipio string, taxa_alfabetizacao_atualizada double, "
     "extras map<string,string>, payload string, _source_file string, _ingestion_timestamp string, _pipeline_version string")
@@ -115,12 +152,12 @@ REJECTED_SCHEMA = "file_name string, arrived_at timestamp, motivo string, n_char
 
 def read_bronze_events(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The rows of the Bronze event table (all committed batches)."""
-    return read_batches(spark, bronze_path, BRONZE_EVENT_SCHEMA).drop(BATCH_COLUMN, DAY_COLUMN)
+    return read_batches(spark, bronze_path, BRONZE_EVENT_SCHEMA).drop(BATCH_COLUMN)
 
 
 def read_rejected(spark: SparkSession, rejected_path: str) -> DataFrame:
     """The quarantine list: one row per rejected file with its reason."""
-    return read_batches(spark, rejected_path, REJECTED_SCHEMA).drop(BATCH_COLUMN, DAY_COLUMN)
+    return read_batches(spark, rejected_path, REJECTED_SCHEMA).drop(BATCH_COLUMN)
 
 
 def compact_events(spark: SparkSession, bronze_path: str) -> DataFrame:

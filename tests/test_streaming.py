@@ -4,7 +4,9 @@ import os
 import tempfile
 
 from alfalake.streaming.ingest import (
+    earlier_names,
     inbox_stream,
+    ingest_inbox,
     listing_stream,
     read_bronze_events,
     read_rejected,
@@ -77,3 +79,31 @@ def test_repeated_listings_and_a_run_without_rejected_files(spark):
         run_until_caught_up(listing_stream(spark, f"{root}/inbox"), *paths)
     assert read_bronze_events(spark, paths[0]).count() == 1
     assert read_rejected(spark, paths[1]).count() == 0
+
+
+def test_a_finished_run_leaves_the_inbox_empty(spark):
+    root = tempfile.mkdtemp(prefix="alfalake-archive-")
+    inbox, archive = f"{root}/inbox", f"{root}/archive"
+    os.makedirs(inbox)
+    paths = (f"{root}/bronze", f"{root}/rejected", f"{root}/ckpt")
+    names = set()
+    for run in range(2):
+        for i in range(3):
+            names.add(f"e{run}{i}.json")
+            _write(inbox, f"e{run}{i}.json", GOOD % i if i else "[]")
+        ingest_inbox(spark, inbox, archive, *paths, max_files_per_trigger=2)
+        assert [f for f in os.listdir(inbox) if f.endswith(".json")] == []
+        assert {f for _, _, fs in os.walk(archive) for f in fs if f.endswith(".json")} == names
+        assert read_bronze_events(spark, paths[0]).count() == 2 * (run + 1) and read_rejected(spark, paths[1]).count() == run + 1
+
+
+def test_only_the_arrival_days_of_a_batch_are_looked_up(spark):
+    root = tempfile.mkdtemp(prefix="alfalake-ledger-")
+    rows = spark.createDataFrame([(f"f{d}.json", GOOD % d, d) for d in range(1, 6)], "file_name string, payload string, d int").selectExpr(
+        "file_name", "make_timestamp(2025, 3, d, 10, 0, 0) AS arrived_at", "payload")
+    rows.write.parquet(f"{root}/inbox")
+    run_until_caught_up(listing_stream(spark, f"{root}/inbox"), f"{root}/bronze", f"{root}/rejected", f"{root}/ckpt")
+    names = earlier_names(spark, f"{root}/bronze", ["2025-03-02", "2025-03-04", "2025-03-30"], 1)
+    assert sorted(r.file_name for r in names.collect()) == ["f2.json", "f4.json"]
+    assert len(names.inputFiles()) == 2
+    assert earlier_names(spark, f"{root}/bronze", ["2025-04-01"], 1) is None
