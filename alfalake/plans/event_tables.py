@@ -111,4 +111,4 @@ def q_hybrid_scorecard_refresh(spark: SparkSession, input_dir: str) -> DataFrame
     latest = latest_rates(dedup_events(valid_listings(read_event_files(spark, input_dir))))
     refresh_scorecard(read_folders(spark, lake, stage(latest, lake, "staging/taxas")),
                       silver.municipality_targets(spark, input_dir), lake)
-    return read_published(spark, lake, CURRENT)
+    return read_published(spark, lake, CURRENT).select(base.columns)

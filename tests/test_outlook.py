@@ -80,7 +80,7 @@ def test_refresh_rewrites_only_years_with_events(spark):
         f"68.0D AS meta_alfabetizacao_{y}" for y in range(2024, 2031)))
     for _ in range(2):  # a repeated refresh changes nothing
         T.refresh_scorecard(latest, targets, lake)
-        got = {(r.id_municipio, r.ano): tuple(r)[2:] for r in read_published(spark, lake, T.CURRENT).collect()}
+        got = {(r.id_municipio, r.ano): tuple(r)[2:] for r in read_published(spark, lake, T.CURRENT).select(base.columns).collect()}
         assert got == {("1", 2023): (50.0, 60.0, -10.0, False, "x", "lote"),
                        ("1", 2025): (81.0, 60.0, 21.0, True, "Acima da meta", "eventos"),
                        ("2", 2025): (70.0, 68.0, 2.0, False, "Na meta", "eventos")}
