@@ -55,11 +55,10 @@ class _Known(dict):
 
 
 class WordCacheTokenizer:
-    """Encodes texts to unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to unsigned 32-bit ids. No special tokens are added; one that a text spells out gets its own id."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are then ordinary text
         with open(path, encoding="utf-8") as f:
             settings = json.load(f)
         self.cuts_words = _cuts_words(settings)
@@ -68,11 +67,15 @@ class WordCacheTokenizer:
         self.joined = Tokenizer.from_file(path)
         special = [t for t in settings.get("added_tokens", ()) if t.get("special")]
         self.mark, self.mark_id = (special[0]["content"], special[0]["id"]) if special else (None, None)
+        self.special = [t["content"] for t in settings.get("added_tokens", ())]
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED // 2:
             self.known.forget()
-        cut = pieces_of if self.cuts_words and self.mark else lambda text: [text]
+        def cut(text: str) -> list[str]:
+            whole = not self.cuts_words or not self.mark or any(s in text for s in self.special)
+            return [text] if whole else pieces_of(text)
+
         found = [list(map(self.known.__getitem__, cut(t))) for t in texts]
         for piece, ids in self._encoded(list(self.known.new)):
             self.known.new[piece][:] = self.known[piece] = ids

@@ -20,7 +20,6 @@ from alfalake.session import job_folder
 @pytest.fixture(scope="module")
 def direct():
     t = Tokenizer.from_file(default_tokenizer())
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids
 
 
@@ -28,7 +27,6 @@ def direct():
 def test_pieces_encode_like_whole_texts(file):
     path = os.path.join(os.path.dirname(default_tokenizer()), file)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rng = random.Random(1)
     signs = [*"ab Z9 .,'s  \n\t&%é  \x1c\x85ü漢!<\0", "<|endoftext|>", " 's", "'ll", "thing"]
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(5000)]
