@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from alfalake.llm.quality_rules import bind
+
+#: Matches whose positions are added up at once. Lists are copied as they grow, so they are kept short.
+BLOCK = 256
 _SPANS = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -26,7 +30,19 @@ def find_spans(text: Column, pattern: str) -> Column:
         return F.array_append(found, F.struct(start.alias("start"), (start + F.length(step["hit"])).alias("end"),
                                               step["hit"].alias("value")))
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, none, add)).otherwise(none)
+    def placed(all_steps: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(all_steps) - 1) / BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda k: F.aggregate(F.slice(all_steps, k * BLOCK + 1, BLOCK), none, add))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("blocks"))
+
+        def move(done: Column, block: Column) -> Column:
+            moved = F.transform(block, lambda s: F.struct(
+                (s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["value"].alias("value")))
+            return F.struct((done["at"] + F.element_at(block, -1)["end"]).alias("at"), F.array_append(done["blocks"], moved).alias("blocks"))
+
+        return F.aggregate(blocks, start, move, lambda done: F.flatten(done["blocks"]))
+
+    return F.when(text.rlike(pattern), bind(steps, placed)).otherwise(none)
 
 
 def labelled(kinds: dict[str, Column]) -> Column:
