@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import permutations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alfalake.llm.common import numbered, read_documents, stored, text_of
@@ -37,25 +38,47 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Bytes of text in one block of the matrix, unless a single document is longer.
 BLOCK_BYTES = 8_000_000
 #: Words fall into this many slices by hash; each slice numbers its words by itself.
-WORD_SLICES = 1 << 16
+WORD_SLICES = 1 << 12
 
 DOCUMENT = ("struct<doc_id: long, part: string, n_bytes: long, n_chars: long, n_capitals: long, symbols: boolean, "
             "digest: binary>")
 
 
-def encode_block(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """The block's words, and its rows compressed: where each row ends, places of its words, and their counts."""
+def encode_block(texts: list[bytes]) -> tuple[list[dict], np.ndarray, np.ndarray, np.ndarray]:
+    """The block's words by slice, and its rows compressed: where each row ends, places of its words, and their counts."""
     place: defaultdict[bytes, int] = defaultdict()
     place.default_factory = place.__len__  # an unseen word gets the next place
     rows = []
     for text in texts:
         words = text.split()  # bytes are split at space, tab, line feed, vertical tab, form feed and carriage return
         rows.append(np.fromiter(map(place.__getitem__, words), np.int64, len(words)))
-    at = np.sort(np.concatenate([row | (no << 32) for no, row in enumerate(rows)]))
+    words = list(place)
+    slice_of = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % WORD_SLICES
+    order = np.argsort(slice_of, kind="stable")  # words change places, so that those of one slice are neighbours
+    moved = np.empty(len(words), np.int64)
+    moved[order] = np.arange(len(words))
+    slices, starts = np.unique(slice_of[order], return_index=True)
+    sliced = [{"slice": int(s), "words": b"\n".join([words[i] for i in part])}
+              for s, part in zip(slices, np.split(order, starts[1:]))]
+
+    at = np.sort(np.concatenate([moved[row] | (no << 32) for no, row in enumerate(rows)]))
     first = np.flatnonzero(np.diff(at, prepend=-1))
     entries, counts = at[first], np.diff(first, append=len(at))
     ends = np.searchsorted(entries >> 32, np.arange(len(texts)), "right")
-    return list(place), ends, entries & 0xFFFFFFFF, counts
+    return sliced, ends, entries & 0xFFFFFFFF, counts
+
+
+def number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Numbers for the words of each slice in order of appearance; rows come sorted by slice and block."""
+    current, number = None, defaultdict()
+    for batch in batches:
+        numbers = []
+        for slice_no, words in zip(batch["slice"], batch["words"]):
+            if slice_no != current:
+                current, number = slice_no, defaultdict()
+                number.default_factory = number.__len__
+            numbers.append([number[w] for w in words.split(b"\n")])
+        yield pd.DataFrame({"block": batch["block"], "slice": batch["slice"], "numbers": numbers})
 
 
 def term_matrix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_col: str = "source",
@@ -82,13 +105,13 @@ def term_matrix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"),
                        text_of(text_col).alias("text"))
-    local = numbered(rows.mapInPandas(blocks, f"documents array<{DOCUMENT}>, words array<binary>, ends array<int>, "
-                                              "places array<int>, counts array<int>"), "block")
-    words = local.select("block", F.posexplode("words").alias("place", "word")).withColumn(
-        "slice", F.pmod(F.xxhash64("word"), F.lit(WORD_SLICES)))
-    term = F.shiftleft("slice", 40) + F.dense_rank().over(Window.partitionBy("slice").orderBy("word"))
-    of_block = words.select("block", "place", term.alias("term")).groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("place", "term")))["term"].alias("term_of"))
+    local = numbered(rows.mapInPandas(blocks, f"documents array<{DOCUMENT}>, words array<struct<slice: int, words: binary>>, "
+                                              "ends array<int>, places array<int>, counts array<int>"), "block")
+    sliced = local.select("block", F.inline("words")).repartition("slice").sortWithinPartitions("slice", "block")
+    known = sliced.mapInPandas(number_words, "block long, slice int, numbers array<int>")
+    terms = F.transform("numbers", lambda n: F.shiftleft(F.col("slice").cast("long"), 32) + n)
+    of_block = known.select("block", "slice", terms.alias("terms")).groupBy("block").agg(
+        F.flatten(F.array_sort(F.collect_list(F.struct("slice", "terms")))["terms"]).alias("term_of"))
     return local.drop("words").join(of_block, "block", "left").select(
         "block", "documents", "ends", F.transform("places", lambda p: F.get(F.col("term_of"), p)).alias("terms"), "counts")
 
