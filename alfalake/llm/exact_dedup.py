@@ -116,8 +116,10 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, id
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each text stays, with its columns as they are, whether ids are missing, repeated or shared by texts."""
     rows = numbered(docs, "__row")
-    dropped = find_copies(rows, id_col=id_col, text_col=text_col, row_col="__row").where("NOT kept")
-    return rows.join(dropped.select(F.col("row").alias("__row")), "__row", "left_anti").select(docs.columns)
+    copies = find_copies(rows, id_col=id_col, text_col=text_col, row_col="__row").where("NOT kept")
+    # Once stored, the numbers have a known size: while they are few, the documents needn't be moved for the join.
+    dropped = stored(copies.select(F.col("row").alias("__row")), "dropped-copies")
+    return rows.join(dropped, "__row", "left_anti").select(docs.columns)
 
 
 def copies_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -224,7 +224,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = stored(rows.select("__row", F.col(id_col).alias("id")).join(linked, "__row"), "near-members")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "__row"))
     kept = members.groupBy("class_id").agg(first.alias("first")).select(F.col("first.__row").alias("__row"))
-    dropped = members.join(kept, "__row", "left_anti").select("__row")
+    # Once stored, the numbers have a known size: while they are few, the documents needn't be moved for the join.
+    dropped = stored(members.join(kept, "__row", "left_anti").select("__row"), "dropped-near-copies")
     return rows.join(dropped, "__row", "left_anti").select(docs.columns)
 
 
