@@ -1,32 +1,89 @@
 """Rebuild conversations from messages that quote each other.
 
 A message's lines have a quote level, the number of ``>`` marks in front.
-Quoted lines are normalised and hashed, and looked up among the lines that
-messages wrote themselves; the message that most of the lines of the lowest
-matched level come from is the parent.  Following parents up gives each
-message its conversation and depth, and its text is left without quotes.
+Neighbouring lines of one level are a passage; the passage beside it that is
+one level deeper is what it answers.  Quoted passages are normalised, hashed
+together with the quote nested in them, and looked up among what messages
+wrote themselves.  Shorter quotes match by the passage alone or by its lines.
+The writer of most of the lowest matched level is the parent.  Following
+parents up gives each message its conversation and depth, and its text is left
+without quotes.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import reduce
+from hashlib import md5
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alfalake.llm.common import stored, text_of
 
 QUOTE = r"^((?:[ \t]{0,3}>)+)"
 
+#: A passage's messages are searched in this many stretches of time, so that no passage is one task's work.
+STRETCHES = 4096
 
-def quote_level(line: Column) -> Column:
-    marks = F.regexp_extract(line, QUOTE, 1)
-    return F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))
 
+def passages(text: str) -> Iterator[tuple[int, int, str]]:
+    """(level, weight, passage) of a text: each passage with the quote nested in it, by itself, and line by line.
 
-def normalised_line(line: Column) -> Column:
-    """Without quote marks and case, and with single spaces."""
-    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE, "")), r"\s+", " "))
+    A passage found with its nested quote outweighs one found by itself and all
+    of its lines together; the same holds for a whole passage and its lines.
+    """
+    lines = []
+    for line in text.split("\n"):
+        marks = re.match(QUOTE, line)
+        words = " ".join(line[marks.end() if marks else 0:].lower().split())
+        if words:
+            lines.append((marks[0].count(">") if marks else 0, words))
+    runs = [(level, [words for _, words in run]) for level, run in groupby(lines, lambda line: line[0])]
+    for i, (level, own) in enumerate(runs):
+        whole = "\n".join(own)
+        nested = [r[1] for r in runs[max(i - 1, 0):i + 2] if r[0] == level + 1]
+        if nested:
+            yield level, 4 * len(whole), "\n".join([whole, *(f"> {words}" for words in nested[0])])
+        yield level, 2 * len(whole), whole
+        if len(own) > 1:
+            yield from ((level, len(words), words) for words in own)
+
+
+def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = [(i, level, weight, md5(f"{archive}\n{passage}".encode()).digest())
+                for i, (archive, text) in enumerate(zip(batch["archive"], batch["text"]))
+                for level, weight, passage in passages(text)]
+        found = pd.DataFrame(rows, columns=["row", "level", "weight", "passage"])
+        messages = batch[["message_id", "sent", "time"]].iloc[found.pop("row").astype(int)].reset_index(drop=True)
+        yield pd.concat([messages, found], axis=1)
+
+
+def _latest_writers(found: DataFrame) -> DataFrame:
+    """passage, sent and ``by``, the last message before ``sent`` that wrote the passage.
+
+    Each passage has one row for each moment.  Its moments are searched within
+    a stretch of time; what earlier stretches end with is carried over.
+    """
+    moments = found.groupBy("passage", "sent").agg(
+        F.first("time").alias("time"), F.max(F.when(F.col("level") == 0, F.col("message_id"))).alias("writer"))
+    first, last = found.agg(F.min("time"), F.max("time")).first()
+    stretch = F.coalesce(F.width_bucket("time", F.lit(first), F.lit(last), F.lit(STRETCHES)), F.lit(0).cast("long"))
+    moments = moments.select("passage", "sent", stretch.alias("stretch"), F.when(
+        F.col("writer").isNotNull(), F.struct("sent", F.col("writer").alias("message_id"))).alias("by"))
+
+    def before(*group: str) -> Window:
+        return Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+
+    carried = moments.groupBy("passage", "stretch").agg(F.max("by").alias("by")).select(
+        "passage", "stretch", F.max("by").over(before("passage").orderBy("stretch")).alias("carried"))
+    own = F.max("by").over(before("passage", "stretch").orderBy("sent"))
+    return (moments.withColumn("own", own).join(carried, ["passage", "stretch"])
+            .select("passage", "sent", F.coalesce("own", "carried").alias("by")).where("by IS NOT NULL"))
 
 
 def without_quotes(text: Column) -> Column:
@@ -62,22 +119,23 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", sent_col: str =
     Sorted by (conversation_id, depth, sent), a conversation reads in order of
     its replies.  Quotes are looked up within ``archive_cols`` (a mailing list,
     a subject), or anywhere if there are none, and only in messages sent
-    before.  Of several messages with a line, the first wrote it.  A message
-    without a known quote starts a conversation.  A null text counts as empty,
+    before; ``sent_col`` is a number, date or timestamp.  Of several messages
+    that wrote a passage, the latest counts.  A message without a known quote,
+    or without a time, starts a conversation.  A null text counts as empty,
     rows without an id are left out, and of rows that repeat an id one stays.
     """
+    sent = F.col(sent_col).cast("timestamp") if dict(messages.dtypes)[sent_col] == "date" else F.col(sent_col)
     rows = messages.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("message_id"), F.col(sent_col).alias("sent"), text_of(text_col).alias("text"),
-        F.xxhash64(F.lit(0), *archive_cols).alias("archive")).dropDuplicates(["message_id"])
-    lines = (rows.select("message_id", "sent", "archive", F.explode(F.split("text", "\n")).alias("line"))
-             .select("message_id", "sent", "archive", quote_level(F.col("line")).alias("level"),
-                     normalised_line(F.col("line")).alias("line")).where("line <> ''")
-             .select("message_id", "sent", "archive", "level", F.sha2("line", 256).alias("passage")))
-    written = lines.where("level = 0").groupBy("archive", "passage").agg(F.min(F.struct("sent", "message_id")).alias("by"))
-    votes = (lines.where("level > 0").join(written, ["archive", "passage"]).where(F.col("by.sent") < F.col("sent"))
-             .groupBy("message_id", "level", "by").agg(F.count(F.lit(1)).alias("n")))
+        F.col(id_col).alias("message_id"), F.col(sent_col).alias("sent"), sent.cast("double").alias("time"),
+        text_of(text_col).alias("text"), F.to_json(F.struct(F.lit(0), *archive_cols)).alias("archive")).dropDuplicates(["message_id"])
+    kinds = dict(rows.dtypes)
+    found = stored(rows.where("sent IS NOT NULL").mapInPandas(
+        _hashed, f"message_id {kinds['message_id']}, sent {kinds['sent']}, time double, level int, weight long, passage binary"),
+        "quote-passages")
+    votes = (found.where("level > 0").join(_latest_writers(found), ["passage", "sent"])
+             .groupBy("message_id", "level", "by").agg(F.sum("weight").alias("weight")))
     parents = votes.groupBy("message_id").agg(
-        F.max(F.struct(-F.col("level"), "n", "by")).alias("best")).select("message_id", F.col("best.by.message_id").alias("parent_id"))
+        F.max(F.struct(-F.col("level"), "weight", "by")).alias("best")).select("message_id", F.col("best.by.message_id").alias("parent_id"))
     parents = stored(rows.select("message_id").join(parents, "message_id", "left"), "quote-parents")
     return (rows.select("message_id", "sent", without_quotes(F.col("text")).alias("text"))
             .join(parents, "message_id").join(_follow(parents), "message_id")

@@ -1,12 +1,13 @@
 """Quality rules, source mixing and quote threads."""
 
+import random
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from alfalake.llm.quality_rules import METRICS, RULES, keep_good, order_rules, quality_report
-from alfalake.llm.quote_threads import link_quotes
+from alfalake.llm.quote_threads import link_quotes, passages
 from alfalake.llm.source_mixing import in_mixed_order, lay_out, mix_sources
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -107,3 +108,34 @@ def test_a_long_reply_chain(spark):
     mail = [(i, i, f"> line {i - 1}\nline {i}") for i in range(60)]
     rows = link_quotes(spark.createDataFrame(mail, "message_id long, sent long, text string")).collect()
     assert sorted((r.message_id, r.conversation_id, r.depth) for r in rows) == [(i, 0, i) for i in range(60)]
+
+
+def test_a_recurring_passage_belongs_to_the_message_that_answers_the_same_quote(spark):
+    # Short exchanges made up for the test: "Yes" is written again and again.
+    mail = [("a", 0, "Yes"), ("b", 1, "x"), ("c", 2, "Yes"), ("d", 3, "> Yes\n>> x\nfine"),
+            ("e", 4, "Lunch?"), ("f", 5, "> Lunch?\nYes"), ("g", 6, "Tea?"), ("h", 7, "> Tea?\nYes"),
+            ("i", 8, ">> Lunch?\n> Yes\nwhere"), ("j", 9, "> Yes\nwhich one"), ("k", None, "> Yes\nno date")]
+    rows = link_quotes(spark.createDataFrame(mail, "message_id string, sent long, text string")).collect()
+    parents = {r.message_id: r.parent_id for r in rows}
+    assert parents == {"a": None, "b": None, "c": None, "d": "c", "e": None, "f": "e", "g": None, "h": "g",
+                       "i": "f", "j": "h", "k": None}
+
+
+def test_parents_equal_a_search_through_all_earlier_messages(spark):
+    # Random mail made up for the test, from few words so that passages recur.
+    draw = random.Random(5)
+    mail = []
+    for i in range(120):
+        quoted = draw.choice(mail)[2] if mail and draw.random() < 0.7 else ""
+        quote = "".join(f"> {line}\n" for line in quoted.split("\n") if line)
+        mail.append((i, i // 2, quote + "\n".join(draw.choice(["yes", "no", "why so", "ok"]) for _ in range(draw.randint(1, 3)))))
+    expected = {}
+    for i, sent, text in mail:
+        votes = Counter()
+        for level, weight, passage in passages(text):
+            by = [(s, j) for j, s, t in mail if s < sent and any(n == 0 and p == passage for n, _, p in passages(t))]
+            if level and by:
+                votes[-level, max(by)] += weight
+        expected[i] = max(((level, n, by) for (level, by), n in votes.items()), default=(0, 0, (0, None)))[2][1]
+    rows = link_quotes(spark.createDataFrame(mail, "message_id long, sent long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in rows} == expected
