@@ -4,14 +4,15 @@ Known formats are patterns: assignments to credential-like names, cloud
 access keys and long hexadecimal strings.  Unknown ones are found by
 entropy: inside each long unbroken string a window slides over the
 characters of one character class, its Shannon entropy kept up to date from
-the counts of the character that enters and the one that leaves.  Strings
-that an allow-list pattern explains (identifiers, alphabets, placeholders)
-are left alone.
+the counts of the character that enters and the one that leaves.  What the
+allow-list explains (identifiers, alphabets, placeholders, words with numbers)
+is left alone, but never hides a key beside it.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,32 +26,45 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 
 
+WINDOW = 16
+
+
 @dataclass(frozen=True)
 class CharacterClass:
-    """Strings made of ``alphabet`` are suspicious when some window has at least ``bits`` of entropy per character."""
+    """Strings of ``alphabet`` are suspicious when a window has ``share`` of the entropy that random ones have."""
 
     name: str
     alphabet: str
-    bits: float
+    share: float = 0.88
+
+    def bits(self, window: int) -> float:
+        """Entropy per character from which a window of this length is suspicious."""
+        p = 1 / len(self.alphabet)
+        repeats = sum(math.comb(window, c) * p**c * (1 - p)**(window - c) * c * math.log2(c) for c in range(2, window + 1))
+        return self.share * (math.log2(window) - repeats * len(self.alphabet) / window)
 
 
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CLASSES = (
-    CharacterClass("entropy_hex", DIGITS + "ABCDEF", 3.0),
-    CharacterClass("entropy_base64", DIGITS + UPPER + LOWER + "+/_-", 3.9),
+    CharacterClass("entropy_hex", DIGITS + "ABCDEF"),
+    CharacterClass("entropy_base64", DIGITS + UPPER + LOWER + "+/_-"),
 )
 
-#: Long strings with a harmless explanation.
-ALLOWED = (
-    r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",  # UUID
-    r"(?i)example|placeholder|changeme|your[_-]?(key|token|secret)",
-    r"(?i)abcdefghij|0123456789|qwertyuiop",
-    r"^/?([A-Za-z_-]{1,20}/)+[A-Za-z_-]*$",  # path made of words
-    r"^[A-Za-z_-]+$",  # no digit: a long word or name
-    r"^[0-9+/_-]+$",  # numbers, dates, rules
-)
+#: Letters and digits without a gap are harmless when they hold one of these.
+ALLOWED = ("example", "placeholder", "changeme", "yourkey", "yourtoken", "yoursecret", "abcdefghij", "0123456789", "qwertyuiop")
+UUID = r"(?i)(?<![0-9a-z])[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![0-9a-z])"
+#: Names, paths and dates consist of such parts alone; random strings have single letters between others.
+PLAIN_PART = r"[A-Z]?[a-z]{2,}+|By|Id|In|Is|Of|On|Or|To|[A-Z]{2,}+|v?[0-9]++|[+/_-]"
 
-WINDOW = 24
+
+def without_allowed(run: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
+    """The string with a space for each character that the allow-list explains, so that positions stay."""
+    run = F.regexp_replace(run, UUID, " " * 36)
+    if not allowed:
+        return run
+    part = "[A-Za-z0-9]"
+    starts = rf"(?<!{part})(?={part}*?(?i:{'|'.join(re.escape(w) for w in allowed)}))"
+    return F.regexp_replace(run, rf"(?:(?!^)\G|{starts}){part}", " ")
 
 
 def _peak(chars: Column, alphabet: str, window: int, bits: float) -> Column:
@@ -88,15 +102,21 @@ def high_entropy_spans(text: Column, kind: CharacterClass, allowed: tuple[str, .
                        window: int = WINDOW) -> Column:
     """Spans of the high-entropy part of each unbroken string of one character class."""
     inside = "".join("\\" + c if c in "+/-" else c for c in kind.alphabet)
-    runs = find_spans(text, f"[{inside}]{{{window},}}")
-    strange = F.filter(runs, lambda s: ~F.array_contains(F.array(*[s["value"].rlike(p) for p in allowed] or [F.lit(False)]), True))
+    unbroken = f"[{inside}]{{{window},}}"
+
+    def parts(run: Column) -> Column:
+        return F.transform(find_spans(without_allowed(run["value"], allowed), unbroken), lambda s: F.struct(
+            (run["start"] + s["start"]).alias("start"), s["value"].alias("value")))
+
+    strange = F.filter(F.flatten(F.transform(find_spans(text, unbroken), parts)),
+                       lambda s: F.regexp_replace(s["value"], PLAIN_PART, "") != "")
 
     def measured(s: Column) -> Column:
         places = F.transform(F.split(s["value"], ""), lambda c: F.instr(F.lit(kind.alphabet), c))
         steps = F.transform(F.arrays_zip(places.alias("new"), F.concat(
             F.array_repeat(F.lit(0), window), places).alias("old")), lambda z: z)
         return F.struct(s["start"].alias("start"), _peak(F.filter(steps, lambda z: z["new"] > 0), kind.alphabet,
-                                                         window, kind.bits).alias("peak"))
+                                                         window, kind.bits(window)).alias("peak"))
 
     hot = F.filter(F.transform(strange, measured), lambda s: s["peak"]["first"] >= 0)
     return F.transform(hot, lambda s: F.struct((s["start"] + s["peak"]["first"]).alias("start"),

@@ -1,9 +1,13 @@
 """Secrets and personal data. All credentials, addresses and numbers are made up for the tests."""
 
+import hashlib
+import random
+import re
+
 from pyspark.sql import functions as F
 
-from alfalake.llm.personal_data import find_personal_data
-from alfalake.llm.secret_scan import find_secrets
+from alfalake.llm.personal_data import find_personal_data, personal_data_report
+from alfalake.llm.secret_scan import find_secrets, secrets_report
 from alfalake.llm.spans import spans_text
 
 RANDOM = "q7Rz2LmX9vKp4TbN8wYs3HdF6jGc"
@@ -33,6 +37,56 @@ def test_entropy_finds_unknown_secrets_only(spark):
         assert spans_of(spark.range(1), harmless, "entropy", find_secrets) == ""
 
 
+def test_short_keys_and_keys_beside_harmless_words(spark):
+    for before, key in (("id ", "q7Rz2LmX9vKp4TbN"), ("v1/example/", RANDOM), ("placeholder-", "q7Rz2LmX9vKp4TbN"),
+                        ("123e4567-e89b-12d3-a456-426614174000/", RANDOM), ("id ", "9F3A07C2E4B8D165")):
+        found = spans_of(spark.range(1), before + key, "entropy", find_secrets).split(",")
+        assert any(int(s.split(":")[1]) <= len(before) + 4 and int(s.split(":")[2]) == len(before + key) for s in found if s), key
+    for harmless in ("getUserByIdentifier12345", "api/v1/users/1234567/items", "2024-01-31/2024-02-29", "EXAMPLE" + RANDOM,
+                     "your_example_token_1234", "a-" * 20_000):
+        assert spans_of(spark.range(1), harmless, "entropy", find_secrets) == "", harmless
+
+
+def plain_secrets(text):
+    """Kind, start and end of each secret of a known format, by Python's own search."""
+    assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    return [("assign", m) for m in re.finditer(assign, text) if len(m[2]) >= 12] + [
+        ("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18] + [
+        ("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+
+
+def luhn(digits):
+    twice = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in twice) % 10 == 0
+
+
+def plain_personal(text):
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    return [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)] + [
+        ("ip", m) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) < 256 for p in m[0].split("."))] + [
+        ("card", m) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 13 <= len(digits(m)) <= 19 and luhn(digits(m))] + [
+        ("phone", m) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= len(digits(m)) <= 15]
+
+
+def test_reports_equal_a_plain_search(spark, tmp_path):
+    draw = random.Random(3)
+    bits = ["token", "PassWord", "api_key", "=", ": ", '"', " ", "\n", "é", "\U0001f600", "AKIA", "B7" * 8, "deadbeef", "0f" * 9, "x.y",
+            "a@b.c", "@", ".", "-", "10.0.0.255", "1.2.3.4.5", "4111 1111 1111 1111", "4111111111111112", "+1 555 010 9999", "+", "(0)", "Zz9/"]
+    texts = {i: "".join(draw.choices(bits, k=draw.randint(0, 60))) for i in range(300)} | {300: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for report, plain, kinds, by_kind in ((secrets_report, plain_secrets, ("assign", "access", "hex"), False),
+                                          (personal_data_report, plain_personal, ("email", "ip", "card", "phone"), True)):
+        for row in report(spark, str(tmp_path)).collect():
+            found = plain(texts[row.doc_id] or "")
+            places = [(k, m.start(), m.end()) for k, m in found]
+            if not by_kind:
+                places.sort(key=lambda p: (p[1], kinds.index(p[0])))
+            digest = hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in places).encode()).hexdigest()
+            assert [row[f"n_{k}"] for k in kinds] == [sum(p[0] == k for p in places) for k in kinds]
+            assert row.base_sha256 == digest, texts[row.doc_id]
+            assert {f"{k}:{a}:{b}" for k, a, b in places} <= set(row.spans.split(",")) | {""}
+
+
 def test_an_assignment_covers_its_entropy_span(spark):
     assert spans_of(spark.range(1), f"token={RANDOM}", "entropy", find_secrets) == ""
 
