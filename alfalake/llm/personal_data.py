@@ -121,7 +121,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return F.struct(s["start"].alias("start"), F.lit(len(KINDS)).alias("kind_no"), s["end"].alias("end"),
                         kind.alias("kind"))
 
-    known = lambda s: F.map_contains_key(F.col("hide"), F.lower(s["value"]))
+    known = lambda s: F.map_contains_key(F.col("hide"), F.lower(s["value"]))
     hidden = (only_keys(texts, to_hide, "doc_id").distinct().join(to_hide, "doc_id")
               .select("doc_id", F.xxhash64("text").alias("text_key"), F.transform(
                   F.filter(find_spans(F.col("text"), WORD), known), in_text).alias("words")))
@@ -132,7 +132,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Personal data in the documents table: counts by kind, a digest of their places, and all spans."""
     found = find_personal_data(read_documents(spark, input_dir))
-    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in KINDS],
                         F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),
                         spans_text(F.when(F.col("words").isNull(), F.col("base")).otherwise(

@@ -88,7 +88,7 @@ class TokenFile:
             raise ValueError(f"{name} is not a complete token file")
         n = int.from_bytes(tail[:8], "little")
         footer = json.loads(self.file.read_at(n, size - 16 - n))
-        part = lambda name, kind: np.frombuffer(self.file.read_at(footer["parts"][name][1], footer["parts"][name][0]), kind)
+        part = lambda name, kind: np.frombuffer(self.file.read_at(footer["parts"][name][1], footer["parts"][name][0]), kind)
         self.ids = np.dtype(footer["ids"])
         self.lengths, self.keys = part("lengths", "<u4").astype(np.int64), part("keys", "<i8")
         self.slots = part("slots", [("fingerprint", "<u4"), ("place", "<u4")])

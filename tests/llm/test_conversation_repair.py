@@ -48,7 +48,7 @@ def test_faults_and_repairs(spark):
     ]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "conv_id long, turn long, role string, text string, place string, fault int")
     got = {r.conv_id: tuple(r)[1:] for r in repair_conversations(docs).collect()}
-    digest = lambda *lines: hashlib.sha256("\n".join(lines).encode()).hexdigest()
+    digest = lambda *lines: hashlib.sha256("\n".join(lines).encode()).hexdigest()
     assert got == {
         1: (2, 1, 1, 0, 1, 4, "KKKDD", digest("system:Be brief.", "user:Hi!", "assistant:Hello.")),
         2: (1, 1, 1, 1, 2, 8, "DDDD", digest()),

@@ -110,7 +110,7 @@ def repeated(texts, length):
 
 def test_repeated_passages(spark, odd_docs, no_id_docs, empty_docs):
     rng = random.Random(8)
-    piece = lambda n: "".join(rng.choices("abcdé ", k=n))
+    piece = lambda n: "".join(rng.choices("abcdé ", k=n))
     shared = [piece(90) for _ in range(5)] + ["a" * 150, "ab" * 60]
     texts = ["".join(rng.choice(shared)[rng.randint(0, 20):] if rng.random() < 0.5 else piece(rng.randint(0, 60))
                      for _ in range(rng.randint(0, 8))) for _ in range(80)] + [None, ""]
