@@ -22,7 +22,7 @@ def test_compaction_keeps_rows_and_the_ingest_goes_on(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="alfalake-compact-")
     bronze, ingest = f"{root}/bronze", lambda: run_until_caught_up(
         listing_stream(spark, f"{root}/inbox", max_files_per_trigger=1), f"{root}/bronze", f"{root}/rejected", f"{root}/ckpt")
-    rows = lambda: sorted(map(str, read_bronze_events(spark, bronze).collect()))
+    rows = lambda: sorted(map(str, read_bronze_events(spark, bronze).collect()))
     _files(spark, range(11), f"{root}/inbox")
     ingest()
     before = rows()

@@ -147,7 +147,7 @@ def test_ids_previews_and_complete_rows(spark, odd_dir):
     typed = A.silver.municipality_indicators(spark, odd_dir).collect()
     full = [r for r in typed if r.taxa_alfabetizacao is not None and r.media_portugues is not None]
     assert rows(A.q_drop_null_rows(spark, odd_dir)) == sorted(map(tuple, full), key=str)
-    order = lambda r: [(r[c] is None, r[c] or 0) if c != "sigla_uf" else (r[c] is None, r[c] or "") for c in (
+    order = lambda r: [(r[c] is None, r[c] or 0) if c != "sigla_uf" else (r[c] is None, r[c] or "") for c in (
         "ano", "sigla_uf", "rede", "taxa_alfabetizacao", "media_portugues")]
     states = sorted(A.silver.state_indicators(spark, odd_dir).collect(), key=order)
     assert [order(r) for r in A.q_preview_rows(spark, odd_dir, 7).collect()] == [order(r) for r in states[:7]]
