@@ -38,6 +38,11 @@ def numbered(df: DataFrame, out: str) -> DataFrame:
     return stored(df.withColumn(out, F.monotonically_increasing_id()), "numbered-rows")
 
 
+def place_in_files(table: DataFrame) -> Column:
+    """File and row in the file, a key for each row of a table that is read from Parquet files."""
+    return F.struct(F.xxhash64(F.input_file_name()).alias("file"), table.metadataColumn("_metadata")["row_index"].alias("row"))
+
+
 def key_bucket(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(KEY_BUCKETS))
 

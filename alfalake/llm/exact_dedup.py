@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alfalake.llm.common import numbered, only_keys, read_documents, stored, text_of
+from alfalake.llm.common import numbered, only_keys, place_in_files, read_documents, stored, text_of
 from alfalake.session import job_folder
 
 #: State on disk; without pre-allocated files, as there are many partitions with a small state each.
@@ -42,10 +42,10 @@ def fingerprints(docs: DataFrame, digest: Callable[[Column], Column], id_col: st
                        F.input_file_name().alias("content_file"))
 
 
-def update_registry(spark: SparkSession, arrivals: str, registry: str, state: str) -> None:
+def update_registry(spark: SparkSession, arrivals: str, registry: str, state: str, row_type: str = "long") -> None:
     """Stream the fingerprint files in ``arrivals`` that are new into the state, and write changed entries.
 
-    ``state`` is the stream's checkpoint folder.  Each batch writes the
+    ``state`` is the stream's checkpoint folder, ``row_type`` the type of the row numbers.  Each batch writes the
     entries it changed to its own folder under ``registry``, so a repeated
     batch replaces itself.
     """
@@ -56,7 +56,7 @@ def update_registry(spark: SparkSession, arrivals: str, registry: str, state: st
     for name, value in _STATE_SETTINGS.items():
         spark.conf.set(name, value)
     try:
-        (spark.readStream.schema("doc_id long, row long, digest binary, content_file string").parquet(arrivals)
+        (spark.readStream.schema(f"doc_id long, row {row_type}, digest binary, content_file string").parquet(arrivals)
          .groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"),
                                 F.max(F.struct("doc_id", "row", "content_file")).alias("keep"))
          .writeStream.outputMode("update").option("checkpointLocation", state)
@@ -66,9 +66,9 @@ def update_registry(spark: SparkSession, arrivals: str, registry: str, state: st
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def read_registry(spark: SparkSession, registry: str) -> DataFrame:
+def read_registry(spark: SparkSession, registry: str, row_type: str = "long") -> DataFrame:
     """The newest entry of each digest: groups only grow."""
-    schema = "digest binary, group_size long, keep struct<doc_id: long, row: long, content_file: string>, batch long"
+    schema = f"digest binary, group_size long, keep struct<doc_id: long, row: {row_type}, content_file: string>, batch long"
     entries = spark.read.schema(schema).parquet(registry)
     return (entries.groupBy("digest").agg(F.max(F.struct("group_size", "keep")).alias("e"))
             .select("digest", "e.group_size", F.col("e.keep.doc_id").alias("keep_id"),
@@ -90,9 +90,10 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, id
     row = F.col(row_col) if row_col else F.monotonically_increasing_id()
     prints = fingerprints(docs, digest, id_col, text_col, row)
     prints.write.parquet(f"{folder}/arrivals")
-    update_registry(spark, f"{folder}/arrivals", f"{folder}/registry", f"{folder}/state")
+    row_type = prints.schema["row"].dataType.simpleString()
+    update_registry(spark, f"{folder}/arrivals", f"{folder}/registry", f"{folder}/state", row_type)
     prints = spark.read.schema(prints.schema).parquet(f"{folder}/arrivals").drop("content_file")
-    entries = read_registry(spark, f"{folder}/registry")
+    entries = read_registry(spark, f"{folder}/registry", row_type)
 
     # Full texts of the hits, with one row per task and distinct text before the shuffle.
     texts = docs.select(F.col(id_col).alias("doc_id"), row.alias("row"), normalised(text_of(text_col)).alias("content"))
@@ -113,9 +114,14 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, id
     return found.join(clashes, "digest", "left_anti").select(result).unionByName(by_text.select(result))
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each text stays, with its columns as they are, whether ids are missing, repeated or shared by texts."""
-    rows = numbered(docs, "__row")
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", from_files: bool = False) -> DataFrame:
+    """One row of each text stays, with its columns as they are, whether ids are missing, repeated or shared by texts.
+
+    Rows are told apart by a number, for which ``docs`` is stored once more.
+    That isn't needed with ``from_files``, which says that ``docs`` are the
+    rows of Parquet files just as they were read.
+    """
+    rows = docs.withColumn("__row", place_in_files(docs)) if from_files else numbered(docs, "__row")
     copies = find_copies(rows, id_col=id_col, text_col=text_col, row_col="__row").where("NOT kept")
     # Once stored, the numbers have a known size: while they are few, the documents needn't be moved for the join.
     dropped = stored(copies.select(F.col("row").alias("__row")), "dropped-copies")

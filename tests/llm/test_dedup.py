@@ -41,7 +41,9 @@ def test_one_row_of_each_text_stays(spark, tmp_path):
     want = [("a b c", 9), ("no id", None), ("other text", 5), ("x", 7)]
     assert sorted((r.text.lower(), r.doc_id) for r in drop_copies(docs).collect()) == want
     assert sorted((r.text.lower(), r.doc_id) for r in drop_near_duplicates(docs).collect()) == [("a b c", 5), *want[1:]]
-    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    read = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted((r.text.lower(), r.doc_id) for r in drop_copies(read, from_files=True).collect()) == want
     kept = copies_report(spark, str(tmp_path)).where("kept").collect()
     assert sorted((r.doc_id or 0, r.group_size) for r in kept) == [(0, 2), (5, 1), (7, 1), (9, 4)]
 
