@@ -114,6 +114,17 @@ def test_words_that_give_an_item_away(spark):
     assert not any(found[d] for d, _ in other)
 
 
+def test_a_name_far_from_its_address_is_found(spark):
+    filler = " ".join(f"common{i}" for i in range(200))
+    own = [(i, f"Quellbrunn {'x' * (i + 1)} {filler} {filler} q@made.up, r@made.up") for i in range(6)]
+    copies = [(50 + i, f"Steinwald {filler} s@made.up") for i in range(6)]  # one text, so no evidence
+    once = [(100 + i, f"{filler} t{i}@made.up Einmalig{i}") for i in range(200)]
+    docs = spark.createDataFrame(own + copies + once + [(None, own[1][1])], "doc_id long, text string")
+    for row in find_personal_data(docs).collect():
+        hidden = [(w.start, w.end, w.kind) for w in row.words or []]
+        assert hidden == ([(0, 10, "word_remove")] if row.doc_id is not None and row.doc_id < 50 else [])
+
+
 def test_odd_rows(odd_docs, no_id_docs, empty_docs):
     for search in (find_secrets, find_personal_data):
         assert search(odd_docs).count() == odd_docs.count()
