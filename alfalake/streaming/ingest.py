@@ -64,6 +64,12 @@ def listing_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def event_files_stream(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stream of the inbox listing table ``event_files.parquet``, which is one Parquet file or a folder of them."""
+    # The braces make a pattern of the path: a pattern may match a single file, a plain path has to be a folder.
+    return listing_stream(spark, f"{input_dir.rstrip('/')}/{{event_files.parquet}}")
+
+
 def earlier_names(spark: SparkSession, bronze_path: str, days: list[str], batch_id: int) -> DataFrame | None:
     """file_name and arrival day of the files of these days that earlier batches took; only these days are listed."""
     ledger = f"{bronze_path}/_names"

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from alfalake.plans.events import dedup_events, latest_rates, valid_listings
 from alfalake.session import job_folder
-from alfalake.streaming.ingest import listing_stream
+from alfalake.streaming.ingest import event_files_stream
 
 BATCH_COLUMN = "lote"
 EVENT_SCHEMA = ("file_name string, arrived_at timestamp, event_id string, id_municipio string, event_type string, "
@@ -54,6 +54,6 @@ def current_rates(spark: SparkSession, table_path: str) -> DataFrame:
 def q_latest_rate_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stream the inbox listing into a new current-rate table until caught up."""
     root = job_folder(spark, "current-rates")
-    start_latest_rates(listing_stream(spark, input_dir, glob="event_files.parquet"), f"{root}/table",
-                       f"{root}/_checkpoints", available_now=True).awaitTermination()
+    start_latest_rates(event_files_stream(spark, input_dir), f"{root}/table", f"{root}/_checkpoints",
+                       available_now=True).awaitTermination()
     return current_rates(spark, f"{root}/table")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from alfalake.plans import events as E
 from alfalake.streaming.ingest import listing_stream
-from alfalake.streaming.latest_rate import current_rates, start_latest_rates
+from alfalake.streaming.latest_rate import current_rates, q_latest_rate_upsert, start_latest_rates
 
 
 def test_stream_equals_batch(spark, data_root):
@@ -39,3 +39,13 @@ def test_earliest_copy_decides_before_its_rate_is_tested(spark):
     start_latest_rates(listing_stream(spark, f"{root}/inbox", max_files_per_trigger=1), f"{root}/table", f"{root}/ckpt",
                        available_now=True).awaitTermination()
     assert [(r.taxa_atual, r.event_id, r.eventos) for r in current_rates(spark, f"{root}/table").collect()] == [(60.0, "evt_2", 1)]
+
+
+def test_rates_of_a_listing_table_of_several_files(spark):
+    # Made-up events of two municipalities.
+    event = '{"event_id": "evt_%d", "timestamp": "2025-03-0%dT12:00:00Z", "id_municipio": "%d", "taxa_alfabetizacao_atualizada": %d}'
+    root = tempfile.mkdtemp(prefix="alfalake-rates-")
+    spark.createDataFrame([(f"e{i}", event % (i, i, i % 2, 50 + i)) for i in range(1, 7)], "file_name string, payload string").selectExpr(
+        "file_name", "timestamp '2025-03-09 10:00:00' AS arrived_at", "payload").repartition(3).write.parquet(f"{root}/event_files.parquet")
+    got = {r.id_municipio: (r.taxa_atual, r.eventos) for r in q_latest_rate_upsert(spark, root).collect()}
+    assert got == {"0": (56.0, 3), "1": (55.0, 3)}
