@@ -180,8 +180,7 @@ def _ingest_listing(spark: SparkSession, input_dir: str) -> tuple[str, str]:
 
     root = job_folder(spark, "event-ingest")
     bronze, rejected = f"{root}/bronze/streaming_eventos", f"{root}/quarantine/eventos_rejeitados"
-    run_until_caught_up(listing_stream(spark, input_dir, glob="event_files.parquet"), bronze, rejected,
-                        f"{root}/_checkpoints")
+    run_until_caught_up(event_files_stream(spark, input_dir), bronze, rejected, f"{root}/_checkpoints")
     return bronze, rejected
 
 

@@ -8,6 +8,7 @@ from alfalake.streaming.ingest import (
     inbox_stream,
     ingest_inbox,
     listing_stream,
+    q_stream_ingest_events,
     read_bronze_events,
     read_rejected,
     run_until_caught_up,
@@ -107,3 +108,15 @@ def test_only_the_arrival_days_of_a_batch_are_looked_up(spark):
     assert sorted(r.file_name for r in names.collect()) == ["f2.json", "f4.json"]
     assert len(names.inputFiles()) == 2
     assert earlier_names(spark, f"{root}/bronze", ["2025-04-01"], 1) is None
+
+
+def _listing_table_of_several_files(spark):
+    root = tempfile.mkdtemp(prefix="alfalake-table-")
+    spark.createDataFrame([(f"f{i}.json", GOOD % i if i % 3 else "[1]") for i in range(9)], "file_name string, payload string").selectExpr(
+        "file_name", "timestamp '2025-03-01 10:00:00' AS arrived_at", "payload").repartition(3).write.parquet(f"{root}/event_files.parquet")
+    return root
+
+
+def test_ingest_of_a_listing_table_of_several_files(spark):
+    rows = q_stream_ingest_events(spark, _listing_table_of_several_files(spark)).collect()
+    assert sorted(r._source_file for r in rows) == [f"f{i}.json" for i in range(9) if i % 3]
