@@ -9,6 +9,7 @@ from alfalake.streaming.ingest import (
     ingest_inbox,
     listing_stream,
     q_stream_ingest_events,
+    q_stream_rejected_files,
     read_bronze_events,
     read_rejected,
     run_until_caught_up,
@@ -120,3 +121,8 @@ def _listing_table_of_several_files(spark):
 def test_ingest_of_a_listing_table_of_several_files(spark):
     rows = q_stream_ingest_events(spark, _listing_table_of_several_files(spark)).collect()
     assert sorted(r._source_file for r in rows) == [f"f{i}.json" for i in range(9) if i % 3]
+
+
+def test_rejected_files_of_a_listing_table_of_several_files(spark):
+    rows = q_stream_rejected_files(spark, _listing_table_of_several_files(spark)).collect()
+    assert sorted((r.file_name, r.motivo) for r in rows) == [(f"f{i}.json", "nao_objeto") for i in (0, 3, 6)]
