@@ -6,7 +6,8 @@ import tempfile
 import pytest
 
 from alfalake.streaming import batch_table
-from alfalake.streaming.ingest import compact_events, listing_stream, read_bronze_events, run_until_caught_up
+from alfalake.streaming.ingest import (
+    compact_events, listing_stream, q_event_table_compaction, read_bronze_events, run_until_caught_up)
 
 # Event payloads below are made up for the test.
 GOOD = '{"event_id": "evt_%06d", "timestamp": "2025-03-0%dT23:30:00-03:00", "extra": {"b": 1}}'
@@ -44,3 +45,10 @@ def test_compaction_keeps_rows_and_the_ingest_goes_on(spark, monkeypatch):
     assert sorted(names) == sorted(f"f{i}.json" for i in range(14))
     again = rows()
     assert sum(r.registros for r in compact_events(spark, bronze).collect()) == 14 and rows() == again
+
+
+def test_compaction_of_a_listing_table_of_several_files(spark):
+    root = tempfile.mkdtemp(prefix="alfalake-compact-")
+    _files(spark, range(11), f"{root}/event_files.parquet")
+    days = {r.dia: r.registros for r in q_event_table_compaction(spark, root).collect()}
+    assert days == {None: 3, dt.date(2025, 3, 2): 4, dt.date(2025, 3, 3): 4}
