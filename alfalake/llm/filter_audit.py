@@ -3,7 +3,7 @@
 The corpus becomes a sparse matrix of documents by words.  Blocks of
 documents are encoded with the words they hold themselves; one shuffle of
 these words gives each a number that is the same in the whole corpus; and the
-blocks then store rows of (word number, count), compressed by row.  Sums and
+rows of each block then hold (word number, count), compressed by row.  Sums and
 numbers of entries of the rows answer the filters on words:
 
 * A: fewer than 50 words
@@ -26,10 +26,11 @@ from itertools import permutations
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alfalake.llm.common import numbered, read_documents, stored, text_of
+from alfalake.llm.common import read_documents, stored, text_of
 
 FILTERS = "ABCDE"
 SYMBOLS = re.compile(rb"[#$%&*|]")
@@ -40,8 +41,8 @@ BLOCK_BYTES = 8_000_000
 #: Words fall into this many slices by hash; each slice numbers its words by itself.
 WORD_SLICES = 1 << 12
 
-DOCUMENT = ("struct<doc_id: long, part: string, n_bytes: long, n_chars: long, n_capitals: long, symbols: boolean, "
-            "digest: binary>")
+DOCUMENT = "doc_id long, part string, n_bytes long, n_chars long, n_capitals long, symbols boolean, digest binary"
+DOCUMENT_FIELDS = [field.split()[0] for field in DOCUMENT.split(", ")]
 
 
 def encode_block(texts: list[bytes]) -> tuple[list[dict], np.ndarray, np.ndarray, np.ndarray]:
@@ -81,55 +82,65 @@ def number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"block": batch["block"], "slice": batch["slice"], "numbers": numbers})
 
 
+def number_entries(rows: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+    """The rows of one block, with the numbers of its words in the whole corpus in place of those in the block."""
+    words = words.sort_values("slice")
+    lengths = words["numbers"].map(len).to_numpy(np.int64)
+    number_of = np.concatenate([np.empty(0, np.int64), *words["numbers"]]) + np.repeat(words["slice"].to_numpy(np.int64) << 32, lengths)
+    ends = rows["places"].map(len).cumsum()
+    terms = number_of[np.concatenate([np.empty(0, np.int64), *rows["places"]])]
+    return rows.drop(columns="places").assign(terms=np.split(terms, ends[:-1]), doc_id=rows["doc_id"].astype("Int64"))
+
+
 def term_matrix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_col: str = "source",
                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The document-term matrix in blocks of rows.
+    """The document-term matrix, compressed by row.
 
-    Per block: ``documents`` (what is known of each, in order), ``ends`` (where
-    each row ends in the entries), ``terms`` (word numbers) and ``counts``.  A null
-    text has no words.  Equal words have the same number in all blocks.
+    Per strip of the matrix: ``documents`` (what is known of each, in order), ``ends``
+    (where each row ends in the entries), ``terms`` (word numbers) and ``counts``.
+    A null text has no words.  Equal words have the same number in all strips.
+    A strip is one document: Spark's readers and Python workers take thousands
+    of rows at a time, which for whole blocks would be all that a task has.
     """
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block = TaskContext.get().partitionId() << 33
         for batch in batches:
             texts = [t.encode() for t in batch["text"]]
             block_of = np.cumsum([len(t) for t in texts]) // block_bytes
             for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(block_of)) + 1):
                 some = [texts[i] for i in rows]
                 words, ends, places, counts = encode_block(some)
-                about = [{"doc_id": None if pd.isna(i) else int(i), "part": part, "n_bytes": len(t), "n_chars": len(text),
-                          "n_capitals": len(t) - len(t.translate(None, CAPITALS)), "symbols": bool(SYMBOLS.search(t)),
-                          "digest": hashlib.sha256(t).digest()}
-                         for i, part, text, t in zip(batch["doc_id"].iloc[rows], batch["part"].iloc[rows],
-                                                     batch["text"].iloc[rows], some)]
-                yield pd.DataFrame({"documents": [about], "words": [words], "ends": [ends], "places": [places], "counts": [counts]})
+                yield pd.DataFrame({
+                    "block": block, "doc_id": batch["doc_id"].iloc[rows].astype("Int64").array, "part": batch["part"].iloc[rows].array,
+                    "n_bytes": [len(t) for t in some], "n_chars": [len(t) for t in batch["text"].iloc[rows]],
+                    "n_capitals": [len(t) - len(t.translate(None, CAPITALS)) for t in some],
+                    "symbols": [bool(SYMBOLS.search(t)) for t in some], "digest": [hashlib.sha256(t).digest() for t in some],
+                    "places": np.split(places, ends[:-1]), "counts": np.split(counts, ends[:-1]),
+                    "words": [words] + [None] * (len(some) - 1)})  # the first row has the words of the block
+                block += 1
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"),
                        text_of(text_col).alias("text"))
-    local = numbered(rows.mapInPandas(blocks, f"documents array<{DOCUMENT}>, words array<struct<slice: int, words: binary>>, "
-                                              "ends array<int>, places array<int>, counts array<int>"), "block")
+    # Stored, so that a block keeps its number and its order of words in every later use.
+    local = stored(rows.mapInPandas(blocks, f"block long, {DOCUMENT}, places array<int>, counts array<int>, "
+                                            "words array<struct<slice: int, words: binary>>"), "encoded-blocks")
     sliced = local.select("block", F.inline("words")).repartition("slice").sortWithinPartitions("slice", "block")
     known = sliced.mapInPandas(number_words, "block long, slice int, numbers array<int>")
-    terms = F.transform("numbers", lambda n: F.shiftleft(F.col("slice").cast("long"), 32) + n)
-    of_block = known.select("block", "slice", terms.alias("terms")).groupBy("block").agg(
-        F.flatten(F.array_sort(F.collect_list(F.struct("slice", "terms")))["terms"]).alias("term_of"))
-    return local.drop("words").join(of_block, "block", "left").select(
-        "block", "documents", "ends", F.transform("places", lambda p: F.get(F.col("term_of"), p)).alias("terms"), "counts")
+    matrix = local.drop("words").groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
+        number_entries, f"block long, {DOCUMENT}, counts array<int>, terms array<long>")
+    return matrix.select("block", F.array(F.struct(*DOCUMENT_FIELDS)).alias("documents"), F.array(F.size("terms")).alias("ends"),
+                         "terms", "counts")
 
 
 def matrix_rows(matrix: DataFrame) -> DataFrame:
     """Per document: what is known of it, its words and its distinct words."""
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for documents, ends, terms, counts in zip(batch["documents"], batch["ends"], batch["terms"], batch["counts"]):
-                at = np.concatenate([[0], ends])
-                rows = pd.DataFrame(list(documents))
-                rows["n_words"] = np.diff(np.concatenate([[0], np.cumsum(counts)])[at])
-                rows["n_distinct"] = np.diff(np.concatenate([[0], np.cumsum(terms >= 0)])[at])
-                yield rows.astype({"doc_id": "Int64"})
-
-    fields = DOCUMENT.removeprefix("struct<").removesuffix(">").replace(": ", " ")
-    return matrix.select("documents", "ends", "terms", "counts").mapInPandas(
-        sums, f"{fields}, n_words long, n_distinct long")
+    def sums(document: Column, no: Column) -> Column:
+        start = F.coalesce(F.get("ends", no - 1), F.lit(0))
+        n = F.get("ends", no) - start
+        n_words = F.aggregate(F.slice("counts", start + 1, n), F.lit(0).cast("long"), lambda total, count: total + count)
+        return F.struct(*[document[f].alias(f) for f in DOCUMENT_FIELDS], n_words.alias("n_words"), n.cast("long").alias("n_distinct"))
+
+    return matrix.select(F.inline(F.transform("documents", sums)))
 
 
 def failed_filters(rows: DataFrame) -> DataFrame:
