@@ -102,10 +102,17 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
         (F.col("__place.slot") * block_docs + F.col("__rank") % block_docs).alias("position")).alias(out))
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
-    """The same rows and columns, sorted by their place in the mixture across partitions and within them."""
+def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS,
+                   place_col: str | None = None) -> DataFrame:
+    """The same rows and columns, sorted by their place in the mixture across partitions and within them.
+
+    A stored table has no order of its own, so ``place_col`` can name a column that keeps the place.
+    """
     mixed = mix_sources(docs, weights, block_docs, out="__mixed")
-    return mixed.repartitionByRange("__mixed.position").sortWithinPartitions("__mixed.position").select(docs.columns)
+    ordered = mixed.repartitionByRange("__mixed.position").sortWithinPartitions("__mixed.position")
+    if place_col is None:
+        return ordered.select(docs.columns)
+    return ordered.select(*[c for c in docs.columns if c != place_col], F.col("__mixed.position").alias(place_col))
 
 
 def mixing_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def test_sequences_follow_the_mixture(spark):
     rows = [(i, f"document {i} " * (1 + i % 40), "small" if i % 10 == 0 else "large") for i in range(12_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     place = {r.doc_id: r.position for r in mix_sources(docs).select("doc_id", "mixed.position").collect()}
-    packed = corpus_pipeline.pack_sequences(spark, docs, "").drop("ids").collect()
+    packed = corpus_pipeline.pack_sequences(spark, corpus_pipeline.mix_by_source(spark, docs, ""), "").drop("ids").collect()
     assert {r.doc_id for r in packed} == set(place)
     at, last, first = Counter(), {}, {}
     for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
@@ -101,3 +101,10 @@ def test_sequences_follow_the_mixture(spark):
     assert max(at.values()) <= 1024 and sorted(at) == list(range(len(at)))
     assert [first[i] for i in range(len(at))] == sorted(first.values())
     assert all(first[i] // STRETCH_DOCS == last[i] // STRETCH_DOCS for i in at)
+
+
+def test_packing_keeps_the_order_that_the_mixture_gave(spark):
+    # Made-up documents of a whole sequence each, whose places run against their ids.
+    docs = spark.createDataFrame([(i, " word" * 1023, "s", 7 - i) for i in range(8)], "doc_id long, text string, source string, place long")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("sequence_id").collect()
+    assert [r.doc_id for r in packed] == list(range(7, -1, -1))
