@@ -77,3 +77,8 @@ def test_no_ids_and_no_documents(spark, no_id_docs, empty_docs):
     labels = spark.createDataFrame([(None, 1, 1)], "doc_id long, quality int, toxic int")
     assert audited(no_id_docs, labels) == plain_audit([(r.doc_id, r.text, r.source) for r in no_id_docs.collect()], {})
     assert audited(empty_docs, labels) == {}
+
+
+def test_rows_of_the_matrix_stay_small(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "'a b c' AS text", "'s' AS source").coalesce(1)
+    assert [len(strip.terms) for strip in term_matrix(docs).collect()] == [3] * 50
